@@ -1,0 +1 @@
+STATEMENTS: dict[str, str] = {}

@@ -20,15 +20,20 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "brickwork") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "brickwork", driver_memory: str = "8g"
+) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs assume."""
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
@@ -80,3 +85,37 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         status = fs.getFileStatus(hpath)
         parts.append(f"{p}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+_SHIPPED: set[int] = set()
+
+
+def ensure_workers_import(spark: SparkSession) -> None:
+    """Make the package importable by Python workers of a local session.
+
+    Jobs that run Python on executors (Arrow-batched ``mapInPandas`` steps) need this
+    package there. On a cluster it is installed on the executors or submitted with
+    ``--py-files``; a local session that imported it from a source folder gets it as a
+    zipped ``addPyFile`` once.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED or not sc.master.startswith("local"):
+        return
+    import brickwork
+
+    pkg_dir = os.path.dirname(os.path.abspath(brickwork.__file__))
+    if "site-packages" in pkg_dir:
+        _SHIPPED.add(id(sc))
+        return
+    import zipfile
+
+    target = os.path.join(tempfile.mkdtemp(prefix="brickwork-pyfiles-"), "brickwork.zip")
+    root = os.path.dirname(pkg_dir)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
