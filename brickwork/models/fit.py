@@ -77,7 +77,13 @@ class SavedModel:
 
 
 class ModelStore:
-    """Models saved as ``<root>/<kind>_<feature set>`` with their encoding and fit details."""
+    """Models saved as ``<root>/<kind>_<feature set>`` with their encoding and fit details.
+
+    A saved model is never changed in place, so loaded models are kept per path for the
+    life of the process: reloading a 200-tree ensemble rebuilds every node on the driver.
+    """
+
+    _loaded: dict[str, SavedModel] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -90,13 +96,17 @@ class ModelStore:
         return path_exists(self.spark, f"{self.path(name)}/meta/_SUCCESS")
 
     def save(self, name: str, model: PipelineModel, encoding: Encoding, info: dict | None = None) -> None:
+        self._loaded.pop(self.path(name), None)
         model.write().overwrite().save(f"{self.path(name)}/pipeline")
         meta = self.spark.createDataFrame([(encoding.to_json(), json.dumps(info or {}))], "encoding string, info string")
         meta.coalesce(1).write.mode("overwrite").json(f"{self.path(name)}/meta")
 
     def load(self, name: str) -> SavedModel:
-        meta = self.spark.read.json(f"{self.path(name)}/meta").first()
-        return SavedModel(PipelineModel.load(f"{self.path(name)}/pipeline"), Encoding.from_json(meta.encoding), json.loads(meta.info))
+        path = self.path(name)
+        if path not in self._loaded:
+            meta = self.spark.read.json(f"{path}/meta").first()
+            self._loaded[path] = SavedModel(PipelineModel.load(f"{path}/pipeline"), Encoding.from_json(meta.encoding), json.loads(meta.info))
+        return self._loaded[path]
 
 
 def regression_metrics(pred: DataFrame) -> DataFrame:

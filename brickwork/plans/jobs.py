@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickwork.operators import matching, pressure, profiling, sampling
+from brickwork.operators import matching, pressure, profiling, repeat_sales, sampling
 from brickwork.operators.cleaning import CLEAN_SALES_COLUMNS
 from brickwork.plans import pipeline as P
 from brickwork.plans.workspace import Workspace
@@ -109,6 +109,53 @@ def match_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.fuzzy_matches(P.enriched(ws), P.certificates(ws))
 
 
+def fuzzy_match_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region: of the sales matched exactly, how many the address-similarity match
+    also matches, and how many to the same certificate.
+
+    It tells whether the fuzzy match could stand in for the exact one where house numbers
+    are missing or written differently. Both sides are reduced to one row per
+    transaction before their join on transaction id.
+    """
+    ws = _ws(spark, tables_dir)
+    exact = (
+        P.matched(ws)
+        .where(F.col("lmk_key").isNotNull())
+        .groupBy("transaction_id")
+        .agg(F.min("region_name").alias("region_name"), F.min("lmk_key").alias("exact_key"))
+    )
+    fuzzy = (
+        matching.fuzzy_matches(P.enriched(ws), P.certificates(ws))
+        .groupBy("transaction_id")
+        .agg(F.min("lmk_key").alias("fuzzy_key"))
+    )
+    both = exact.join(fuzzy, "transaction_id", "left")
+    n_exact = F.count(F.lit(1))
+    n_fuzzy = F.count("fuzzy_key")
+    n_same = F.count_if(F.col("fuzzy_key") == F.col("exact_key"))
+    return (
+        both.groupBy("region_name")
+        .agg(n_exact.alias("n_exact"), n_fuzzy.alias("n_fuzzy"), n_same.alias("n_same"))
+        .select(
+            "region_name",
+            "n_exact",
+            "n_fuzzy",
+            "n_same",
+            (F.col("n_same") / F.col("n_exact")).alias("agreement"),
+            (F.col("n_fuzzy") / F.col("n_exact")).alias("fuzzy_found"),
+        )
+    )
+
+
+def repeat_sales_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly repeat-sales price index per region, the region's first quarter = 100.
+
+    Built from pairs of consecutive sales of the same address over every year of the
+    enriched sales, so changes in the mix of homes sold do not move it.
+    """
+    return repeat_sales.repeat_sales_index(P.enriched(_ws(spark, tables_dir)))
+
+
 def population_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regional population per square kilometre by year."""
     return P.density(_ws(spark, tables_dir))

@@ -31,6 +31,8 @@ from brickwork.sources.sinks import write_csv_report
 BEST = ("boosted_trees", "C")
 FALLBACK = ("random_forest", "C")
 START_YEAR = 2015
+GRID_SCHEMA = "model string, feature_set string, mae_gbp double, rmse_gbp double, r2 double, n_train bigint, n_test bigint"
+GRID_COLUMNS = ("model", "feature_set", "mae_gbp", "rmse_gbp", "r2", "n_train", "n_test")
 
 
 class Modelling:
@@ -172,18 +174,26 @@ fit_boosted_trees.__doc__ = "Gradient-boosted trees, 200 rounds of depth 6; test
 
 
 def train_model_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test errors of four model kinds on three feature sets; also written as a CSV report."""
+    """Test errors of four model kinds on three feature sets; also written as a CSV report.
+
+    The metrics are written as a stage beside the saved models, so the comparison, pivot
+    and improvement reports read them instead of rescoring twelve models.
+    """
     m = _m(spark, tables_dir)
-    rows = []
-    for kind in M.MODEL_KINDS:
-        for fs in FEATURE_SETS:
-            saved = m.model(kind, fs)
-            r = M.regression_metrics(M.predict(saved.model, m.test_rows())).first()
-            rows.append((kind, fs, r.mae_gbp, r.rmse_gbp, r.r2, int(saved.info.get("n_train", 0)), int(r.n_test)))
-    out = spark.createDataFrame(
-        rows, "model string, feature_set string, mae_gbp double, rmse_gbp double, r2 double, n_train bigint, n_test bigint"
-    )
-    write_csv_report(out, m.ws.path("reports/model_comparison"))
+
+    def build() -> DataFrame:
+        rows = []
+        for kind in M.MODEL_KINDS:
+            for fs in FEATURE_SETS:
+                saved = m.model(kind, fs)
+                r = M.regression_metrics(M.predict(saved.model, m.test_rows())).first()
+                rows.append((kind, fs, r.mae_gbp, r.rmse_gbp, r.r2, int(saved.info.get("n_train", 0)), int(r.n_test)))
+        return spark.createDataFrame(rows, GRID_SCHEMA)
+
+    fresh = not m.ws.has("model_grid")
+    out = m.ws.stage("model_grid", build, columns=GRID_COLUMNS)
+    if fresh:
+        write_csv_report(out, m.ws.path("reports/model_comparison"))
     return out
 
 

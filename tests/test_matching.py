@@ -102,3 +102,22 @@ def test_fuzzy_match_picks_closest_address(spark):
     )
     got = [(r.lmk_key, r.distance) for r in matching.fuzzy_matches(enriched, certs).collect()]
     assert got == [("near", 0)]
+
+
+def test_fuzzy_agreement_counts_from_both_matches(spark, data_root):
+    from brickwork.plans import jobs
+
+    tables = f"{data_root}/sf0.001"
+    got = {r.region_name: r for r in jobs.fuzzy_match_agreement(spark, tables).collect()}
+    exact = jobs.match_certificates(spark, tables).where("lmk_key is not null").select("transaction_id", "region_name", "lmk_key").toPandas()
+    fuzzy = jobs.match_fuzzy(spark, tables).select("transaction_id", "lmk_key").toPandas()
+    exact = exact.groupby("transaction_id").agg(region_name=("region_name", "min"), exact_key=("lmk_key", "min"))
+    fuzzy = fuzzy.groupby("transaction_id").agg(fuzzy_key=("lmk_key", "min"))
+    both = exact.join(fuzzy, how="left")
+    assert set(got) == set(both["region_name"])
+    for region, g in both.groupby("region_name"):
+        r = got[region]
+        assert r.n_exact == len(g)
+        assert r.n_fuzzy == g["fuzzy_key"].notna().sum()
+        assert r.n_same == (g["fuzzy_key"] == g["exact_key"]).sum()
+        assert abs(r.agreement - r.n_same / r.n_exact) < 1e-12
