@@ -177,8 +177,17 @@ def fuzzy_matches(
     gap = F.datediff(F.col("lodgement_date"), F.col("date_of_transfer"))
     longer = F.greatest(F.length("sale_address"), F.length("cert_address"))
     limit = F.floor(longer * max_ratio).cast("int")
+    # Date blocks of max_gap days: a certificate is offered to its own block and the two
+    # next to it, so each pair within the window meets exactly once and a busy postcode
+    # is split over its blocks instead of pairing every sale with every certificate.
+    def block(day: F.Column) -> F.Column:
+        return F.floor(F.unix_date(day) / max_gap).cast("int")
+
+    sales = sales.withColumn("_block", block(F.col("date_of_transfer")))
+    cert_block = block(F.col("lodgement_date"))
+    cs = cs.withColumn("_block", F.explode(F.sequence(cert_block - 1, cert_block + 1)))
     pairs = (
-        sales.join(cs, "postcode_nospace")
+        sales.join(cs, ["postcode_nospace", "_block"])
         .where(F.abs(gap) <= max_gap)
         .where(F.abs(F.length("sale_address") - F.length("cert_address")) <= limit)
         .withColumn("distance", F.levenshtein("sale_address", "cert_address"))

@@ -121,3 +121,47 @@ def test_fuzzy_agreement_counts_from_both_matches(spark, data_root):
         assert r.n_fuzzy == g["fuzzy_key"].notna().sum()
         assert r.n_same == (g["fuzzy_key"] == g["exact_key"]).sum()
         assert abs(r.agreement - r.n_same / r.n_exact) < 1e-12
+
+
+def _edit_distance(a: str, b: str) -> int:
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def test_fuzzy_matches_brute_force_over_many_date_blocks(spark):
+    rng = random.Random(7)
+    streets = ["HIGH STREET", "HIGH STRET", "MILL LANE", "MILL LN"]
+    start = datetime.date(2015, 1, 1)
+    sales = []
+    for i in range(80):
+        d = start + datetime.timedelta(days=rng.randrange(0, 3650))
+        sales.append((f"s{i}", rng.choice(["P1", "P1", "P1", "P2"]), None, str(rng.randrange(1, 6)), rng.choice(streets), d, d.year))
+    # A repeated sale row is scored once and returned twice.
+    sales.append(sales[0])
+    certs = []
+    for i in range(60):
+        d = start + datetime.timedelta(days=rng.randrange(-400, 4000))
+        certs.append((rng.choice(["P1", "P1", "P2"]), f"{rng.randrange(1, 6)} {rng.choice(streets)}", None, f"k{i:02d}", d))
+    enriched = spark.createDataFrame(
+        sales, "transaction_id string, postcode_nospace string, saon string, paon string, street string, date_of_transfer date, year int"
+    )
+    cert_df = spark.createDataFrame(certs, "postcode_nospace string, epc_address string, address3 string, lmk_key string, lodgement_date date")
+    got = sorted((r.transaction_id, r.lmk_key, r.distance, r.gap_days) for r in matching.fuzzy_matches(enriched, cert_df).collect())
+    want = []
+    for tid, pc, _, paon, street, d, _ in sales:
+        sa = f"{paon} {street}"
+        options = []
+        for cpc, addr, _, key, ld in certs:
+            gap = (ld - d).days
+            dist = _edit_distance(sa, addr)
+            if cpc == pc and abs(gap) <= 730 and dist <= 0.2 * max(len(sa), len(addr)):
+                options.append((dist, abs(gap), ld, key, gap))
+        if options:
+            best = min(options)
+            want.append((tid, best[3], best[0], best[4]))
+    assert got == sorted(want)
