@@ -35,7 +35,9 @@ def regressor(kind: str, alpha: float | None = None, **overrides):
     """The MLlib estimator of a model kind, reading ``features`` and writing ``predicted_log_price``."""
     common = {"featuresCol": "features", "labelCol": TARGET, "predictionCol": "predicted_log_price"}
     if kind == "ols":
-        return LinearRegression(regParam=0.0, solver="l-bfgs", maxIter=500, tol=1e-10, **common, **overrides)
+        # The normal-equation solver aggregates X'X in one pass over the rows; on a singular
+        # one-hot design its Cholesky step falls back to quasi-Newton on those statistics.
+        return LinearRegression(regParam=0.0, solver="normal", maxIter=500, tol=1e-10, **common, **overrides)
     if kind == "lasso":
         return LinearRegression(
             regParam=alpha or 0.0, elasticNetParam=1.0, standardization=False, maxIter=1000, tol=1e-10, **common, **overrides

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from brickwork.functions.dates import quarter_end_month_date
 from brickwork.operators.joins import bounded_broadcast
+from brickwork.operators.quantiles import exact_quantiles
 from brickwork.session import ensure_workers_import
 
 NUMERIC_TYPES = (T.IntegerType, T.DoubleType, T.ByteType, T.LongType, T.ShortType, T.FloatType)
@@ -141,7 +142,9 @@ def describe_all(df: DataFrame) -> DataFrame:
 
     Text columns are unpivoted to ``(column, value)`` and counted per value with map-side
     combining, so frequent values are pre-aggregated. Numbers and dates (as days since
-    1970-01-01, without std) come from one wide aggregate.
+    1970-01-01, without std) come from one wide aggregate; their quartiles are exact
+    order statistics found with bounded state (``quantiles.exact_quantiles``), since a
+    continuous column has about as many distinct values as rows.
     """
     kinds = [(f.name, _kind(f.dataType)) for f in df.schema.fields if _kind(f.dataType)]
     text_cols = [c for c, k in kinds if k == "text"]
@@ -169,18 +172,21 @@ def describe_all(df: DataFrame) -> DataFrame:
         )
         parts.append(text)
     if value_cols:
+        values = df.select(
+            *[(F.unix_date(F.col(c)) if k == "date" else F.col(c)).cast("double").alias(c) for c, k in value_cols]
+        )
+        quartiles = exact_quantiles(values, [c for c, _ in value_cols], [0.25, 0.5, 0.75])
         exprs = []
         for c, k in value_cols:
-            v = (F.unix_date(F.col(c)) if k == "date" else F.col(c)).cast("double")
+            v = F.col(c)
             exprs += [
                 F.count(v).alias(f"{c}__count"),
                 F.avg(v).alias(f"{c}__mean"),
                 F.min(v).alias(f"{c}__min"),
-                F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
                 F.max(v).alias(f"{c}__max"),
                 (F.stddev_samp(v) if k == "number" else F.lit(None).cast("double")).alias(f"{c}__std"),
             ]
-        wide = df.agg(*exprs)
+        wide = values.agg(*exprs)
         rows = F.explode(
             F.array(
                 *[
@@ -190,9 +196,9 @@ def describe_all(df: DataFrame) -> DataFrame:
                         F.col(f"{c}__count").alias("count"),
                         F.col(f"{c}__mean").alias("mean"),
                         F.col(f"{c}__min").alias("min"),
-                        F.get(F.col(f"{c}__q"), 0).alias("p25"),
-                        F.get(F.col(f"{c}__q"), 1).alias("p50"),
-                        F.get(F.col(f"{c}__q"), 2).alias("p75"),
+                        F.lit(quartiles[c][0]).cast("double").alias("p25"),
+                        F.lit(quartiles[c][1]).cast("double").alias("p50"),
+                        F.lit(quartiles[c][2]).cast("double").alias("p75"),
                         F.col(f"{c}__max").alias("max"),
                         F.when(F.col(f"{c}__count") >= 2, F.col(f"{c}__std")).alias("std"),
                     )

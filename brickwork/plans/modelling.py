@@ -22,6 +22,7 @@ from brickwork.models import lasso
 from brickwork.models.encoding import FEATURE_SETS, TARGET, Encoding, fit_encoding
 from brickwork.models.treeshap import ensemble_shap, load_ensemble
 from brickwork.operators import prepare, sampling
+from brickwork.operators.quantiles import exact_quantiles, kth_smallest
 from brickwork.plans import pipeline as P
 from brickwork.plans.workspace import Workspace
 from brickwork.session import ensure_workers_import
@@ -302,21 +303,26 @@ def prediction_intervals(spark: SparkSession, tables_dir: str, level: float = 0.
     saved = _boosted(m, "boosted_trees_C_conformal", train.where(F.col("_draw") >= calibration).drop("_draw"))
     cal = M.predict(saved.model, train.where(F.col("_draw") < calibration)).select(
         F.abs(F.col(TARGET) - F.col("predicted_log_price")).alias("r")
-    )
+    ).cache()
     n_cal = cal.count()
     k = min(n_cal, math.ceil((n_cal + 1) * level))
-    position = (k - 1) / (n_cal - 1) if n_cal > 1 else 0.0
-    approx = cal.agg(F.percentile("r", position)).first()[0]
-    q = cal.where(F.col("r") >= approx * (1 - 1e-12)).agg(F.min("r")).first()[0]
+    # The k-th smallest residual, found without gathering every distinct residual.
+    q = kth_smallest(cal, "r", k)
+    cal.unpersist()
     pred = M.predict(saved.model, m.test_rows())
     lo = F.exp(F.col("predicted_log_price") - q)
     hi = F.exp(F.col("predicted_log_price") + q)
-    return pred.agg(
+    widths = pred.select(F.when(F.col("price").between(lo, hi), 1.0).otherwise(0.0).alias("inside"), (hi - lo).alias("width")).cache()
+    median_width = exact_quantiles(widths, ["width"], [0.5])["width"][0]
+    out = widths.agg(
         F.lit(level).alias("nominal"),
-        F.avg(F.when(F.col("price").between(lo, hi), 1.0).otherwise(0.0)).alias("coverage"),
-        F.avg(hi - lo).alias("mean_width_gbp"),
-        F.median(hi - lo).alias("median_width_gbp"),
+        F.avg("inside").alias("coverage"),
+        F.avg("width").alias("mean_width_gbp"),
+        F.lit(median_width).cast("double").alias("median_width_gbp"),
     )
+    out = spark.createDataFrame([out.first()], out.schema)
+    widths.unpersist()
+    return out
 
 
 def partial_dependence(spark: SparkSession, tables_dir: str, feature: str = "floor_area", points: int = 20) -> DataFrame:

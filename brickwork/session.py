@@ -24,6 +24,9 @@ DEFAULT_CONF = {
 }
 
 
+WORK_DIR_SETTING = "brickwork.work.dir"
+
+
 def build_session(
     master: str = "local[*]", shuffle_partitions: int = 8, app: str = "brickwork", driver_memory: str = "8g"
 ) -> SparkSession:
@@ -40,9 +43,14 @@ def build_session(
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for materialised tables and saved models.
 
-    Read from ``spark.checkpoint.dir``. A local-mode session without it gets a folder
-    under the system temporary directory; any other session must set it.
+    Read from ``spark.checkpoint.dir``; the session setting ``brickwork.work.dir`` (a
+    folder on the same shared storage) overrides it for one session, e.g. to run on fresh
+    stages. A local-mode session without either gets a folder under the system temporary
+    directory; any other session must set one.
     """
+    override = spark.conf.get(WORK_DIR_SETTING, None)
+    if override:
+        return override.rstrip("/")
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None)
     if base:
