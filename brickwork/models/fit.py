@@ -22,7 +22,8 @@ MODEL_KINDS = ("ols", "lasso", "random_forest", "boosted_trees")
 SEED = 42
 
 # Forest: 100 trees, depth 15, at least 20 rows per leaf, every feature at every split.
-FOREST_PARAMS = {"numTrees": 100, "maxDepth": 15, "minInstancesPerNode": 20, "featureSubsetStrategy": "all"}
+# Caching each row's node id spares re-routing rows through the trees at every level.
+FOREST_PARAMS = {"numTrees": 100, "maxDepth": 15, "minInstancesPerNode": 20, "featureSubsetStrategy": "all", "cacheNodeIds": True}
 # Boosting: 200 rounds of depth-6 trees, learning rate 0.1, 80% of rows and features per round.
 BOOSTING_ROUNDS = 200
 BOOSTING_DEPTH = 6
@@ -54,6 +55,7 @@ def regressor(kind: str, alpha: float | None = None, **overrides):
             "subsamplingRate": ROW_FRACTION,
             "featureSubsetStrategy": FEATURE_FRACTION,
             "seed": SEED,
+            "cacheNodeIds": True,
         }
         params.update(overrides)
         return GBTRegressor(**params, **common)

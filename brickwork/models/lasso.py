@@ -97,27 +97,51 @@ def lasso_path(s: FoldStats, alphas: np.ndarray, tol: float = 1e-7, max_sweeps:
     """Coefficients and intercept minimising ``1/(2n)||y - Xw - b||^2 + alpha ||w||_1`` per alpha.
 
     Coordinate descent on the centred Gram matrix, warm-started along decreasing alphas.
+    The vector ``c - G w`` is kept up to date, so a coordinate step reads one entry of it;
+    after each full sweep only the non-zero coefficients are swept until they settle, and
+    a full sweep confirms convergence.
     """
     g, c, xbar, ybar = centred(s)
     p = len(c)
     w = np.zeros(p)
     diag = np.diag(g).copy()
+    usable = [j for j in range(p) if diag[j] > 0]
+    scale = np.sqrt(np.maximum(diag, 0.0))
+    stop = tol * np.sqrt(max(s.yy - s.n * ybar * ybar, 1e-300))
+    grad = c.copy()
+    columns = [g[:, j].copy() for j in range(p)]
     out = []
+
+    def sweep(coords: list[int], thr: float) -> float:
+        biggest = 0.0
+        for j in coords:
+            old = w[j]
+            rho = grad[j] + diag[j] * old
+            if rho > thr:
+                new = (rho - thr) / diag[j]
+            elif rho < -thr:
+                new = (rho + thr) / diag[j]
+            else:
+                new = 0.0
+            if new != old:
+                d = new - old
+                w[j] = new
+                np.subtract(grad, columns[j] * d, out=grad)
+                biggest = max(biggest, abs(d) * scale[j])
+        return biggest
+
     for a in alphas:
         thr = a * s.n
-        for _ in range(max_sweeps):
-            biggest = 0.0
-            for j in range(p):
-                if diag[j] <= 0:
-                    continue
-                rho = c[j] - g[j] @ w + diag[j] * w[j]
-                new = np.sign(rho) * max(abs(rho) - thr, 0.0) / diag[j]
-                d = new - w[j]
-                if d != 0.0:
-                    w[j] = new
-                    biggest = max(biggest, abs(d) * np.sqrt(diag[j]))
-            if biggest <= tol * np.sqrt(max(s.yy - s.n * ybar * ybar, 1e-300)):
+        sweeps = 0
+        while sweeps < max_sweeps:
+            sweeps += 1
+            if sweep(usable, thr) <= stop:
                 break
+            active = [j for j in usable if w[j] != 0.0]
+            while sweeps < max_sweeps:
+                sweeps += 1
+                if sweep(active, thr) <= stop:
+                    break
         out.append((w.copy(), float(ybar - xbar @ w)))
     return out
 
