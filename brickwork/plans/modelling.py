@@ -444,16 +444,43 @@ def category_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.join(sums, "category", "left").select("category", F.coalesce("importance", F.lit(0.0)).alias("importance"))
 
 
+def rows_at_positions(df: DataFrame, order: str, pick) -> DataFrame | None:
+    """Rows of ``df`` at the 0-based positions ``pick(n)`` in ``order`` order, with ``position``.
+
+    The sort range-partitions the rows; each sorted partition numbers its own rows and
+    only one count per partition reaches the driver, which turns the wanted positions
+    into (partition, row number) pairs. The numbered table is checkpointed so both passes
+    see the same partitions. None when ``df`` is empty.
+    """
+    ranked = (
+        df.orderBy(order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.row_number().over(Window.partitionBy("_part").orderBy(order)) - 1)
+        .checkpoint()
+    )
+    sizes = sorted((r._part, r.n) for r in ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    n = sum(size for _, size in sizes)
+    if n == 0:
+        return None
+    wanted, start = [], 0
+    targets = pick(n)
+    for part, size in sizes:
+        wanted += [(part, pos - start, pos) for pos in targets if start <= pos < start + size]
+        start += size
+    keys = df.sparkSession.createDataFrame(wanted, "_part int, _row int, position bigint")
+    return ranked.join(F.broadcast(keys), ["_part", "_row"]).drop("_part", "_row")
+
+
 def representative_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attributions of the test sales at positions 0, n/4, n/2, 3n/4 and n-1 by transaction id."""
     attr = _attributions(spark, tables_dir)
-    ids = attr.select(F.col("key").alias("transaction_id")).distinct().orderBy("transaction_id")
-    indexed = ids.rdd.map(lambda r: r[0]).zipWithIndex()
-    n = indexed.count()
-    if n == 0:
+    chosen = rows_at_positions(
+        attr.select(F.col("key").alias("transaction_id")).distinct(),
+        "transaction_id",
+        lambda n: sorted({0, n // 4, n // 2, (3 * n) // 4, n - 1}),
+    )
+    if chosen is None:
         return spark.createDataFrame([], "position bigint, transaction_id string, feature string, value double, attribution double, base_value double")
-    positions = sorted({0, n // 4, n // 2, (3 * n) // 4, n - 1})
-    chosen = spark.createDataFrame(indexed.filter(lambda t: t[1] in positions).collect(), "transaction_id string, position bigint")
     # Repeated test rows of one transaction give identical attributions; one representative each.
     one = attr.groupBy("key", "feature").agg(
         F.first("value").alias("value"), F.first("attribution").alias("attribution"), F.first("base_value").alias("base_value")

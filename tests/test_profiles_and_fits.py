@@ -56,3 +56,13 @@ def test_prediction_interval_uses_kth_calibration_residual(spark, data_root):
     assert out.nominal == 0.9
     assert 0.0 <= out.coverage <= 1.0
     assert out.median_width_gbp > 0 and out.mean_width_gbp > 0
+
+
+def test_rows_at_positions_over_many_partitions(spark):
+    ids = [f"id{i:05d}" for i in range(0, 3000, 7)]
+    df = spark.createDataFrame([(i,) for i in reversed(ids)], "transaction_id string").repartition(7)
+    got = modelling.rows_at_positions(df, "transaction_id", lambda n: sorted({0, n // 4, n // 2, (3 * n) // 4, n - 1}))
+    got = sorted((r.position, r.transaction_id) for r in got.collect())
+    n = len(ids)
+    assert got == [(p, ids[p]) for p in sorted({0, n // 4, n // 2, (3 * n) // 4, n - 1})]
+    assert modelling.rows_at_positions(df.where("false"), "transaction_id", lambda n: [0]) is None
