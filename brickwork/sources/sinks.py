@@ -3,15 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brickwork.session import path_exists
 
 
+def cluster_by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Range-partition rows on the partition columns, then a hash of the whole row.
+
+    Without it every write task opens a file in every partition folder it holds rows
+    for (tasks x years files). Ranged rows give each task about one folder, so there are
+    about as many files as tasks, and the row hash splits a large year over many tasks.
+    """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartitionByRange(*[F.col(c) for c in partition_by], spread)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, overwrite: bool = False) -> str:
     """Write Snappy Parquet. An existing complete output is kept unless ``overwrite``."""
     spark = df.sparkSession
     if not overwrite and path_exists(spark, f"{path}/_SUCCESS"):
         return path
+    if partition_by:
+        df = cluster_by_partition(df, partition_by)
     writer = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -26,7 +40,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> s
     so a stopped run leaves every partition either old or new, and a rerun converges.
     """
     (
-        df.write.mode("overwrite")
+        cluster_by_partition(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(*partition_by)
