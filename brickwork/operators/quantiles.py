@@ -10,6 +10,8 @@ statistic is finally picked from a sorted bracket of at most ``max_bracket`` val
 the result is exact and every task's state stays bounded.
 
 Quantiles interpolate linearly between order statistics, as ``percentile`` does.
+Columns with few distinct values (most feature columns repeat a handful of regional or
+monthly values) keep Spark's ``percentile``, whose state is then small.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 ACCURACY = 10_000
 MAX_BRACKET = 50_000
 MAX_ROUNDS = 8
+# Columns with at most this many distinct values (estimated) use Spark's ``percentile``.
+DISTINCT_LIMIT = 100_000
 
 
 def _positions(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
@@ -138,21 +142,32 @@ def order_statistics(
     return result
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], **kwargs) -> dict[str, list[float | None]]:
-    """Per column, the quantiles at ``probs``, interpolated as ``percentile`` does; None when empty."""
-    counts = df.agg(*[F.count(c).alias(c) for c in columns]).first()
-    ranks = {}
-    for c in columns:
-        n = counts[c]
-        ranks[c] = [r for lo, hi, _ in _positions(n, probs) for r in (lo, hi)] if n else []
-    stats = order_statistics(df, columns, ranks, counts={c: counts[c] for c in columns}, **kwargs)
-    out = {}
-    for c in columns:
-        n = counts[c]
-        if not n:
-            out[c] = [None] * len(probs)
-            continue
-        out[c] = [stats[(c, lo)] + w * (stats[(c, hi)] - stats[(c, lo)]) for lo, hi, w in _positions(n, probs)]
+def exact_quantiles(
+    df: DataFrame, columns: list[str], probs: list[float], distinct_limit: int = DISTINCT_LIMIT, **kwargs
+) -> dict[str, list[float | None]]:
+    """Per column, the quantiles at ``probs``, interpolated as ``percentile`` does; None when empty.
+
+    One pass counts each column and estimates its distinct values. A column with few
+    distinct values goes to ``percentile``, whose state is one entry per distinct value;
+    the others go through the bracket search of ``order_statistics``.
+    """
+    vals = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    row = vals.agg(
+        *[F.count(c).alias(f"n_{k}") for k, c in enumerate(columns)],
+        *[F.approx_count_distinct(c).alias(f"d_{k}") for k, c in enumerate(columns)],
+    ).first()
+    counts = {c: row[f"n_{k}"] for k, c in enumerate(columns)}
+    few = [c for k, c in enumerate(columns) if counts[c] and row[f"d_{k}"] <= distinct_limit]
+    many = [c for c in columns if counts[c] and c not in few]
+    out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns if not counts[c]}
+    if few:
+        exact = vals.agg(*[F.percentile(c, probs).alias(c) for c in few]).first()
+        out.update({c: [float(v) for v in exact[c]] for c in few})
+    if many:
+        ranks = {c: [r for lo, hi, _ in _positions(counts[c], probs) for r in (lo, hi)] for c in many}
+        stats = order_statistics(vals, many, ranks, counts={c: counts[c] for c in many}, **kwargs)
+        for c in many:
+            out[c] = [stats[(c, lo)] + w * (stats[(c, hi)] - stats[(c, lo)]) for lo, hi, w in _positions(counts[c], probs)]
     return out
 
 

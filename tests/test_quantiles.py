@@ -24,7 +24,8 @@ def _table(spark, n=3000, seed=3):
 def test_small_brackets_force_narrowing_rounds(spark):
     df = _table(spark)
     cols = ["cont", "tied", "two"]
-    got = exact_quantiles(df, cols, PROBS, max_bracket=40, accuracy=100)
+    got = exact_quantiles(df, cols, PROBS, distinct_limit=0, max_bracket=40, accuracy=100)
+    few = exact_quantiles(df, cols, PROBS)
     pdf = df.toPandas()
     for c in cols:
         want = np.percentile(pdf[c].dropna().to_numpy(), [100 * p for p in PROBS], method="linear")
@@ -32,6 +33,7 @@ def test_small_brackets_force_narrowing_rounds(spark):
     spark_q = df.agg(*[F.percentile(c, PROBS).alias(c) for c in cols]).first()
     for c in cols:
         assert np.allclose(got[c], spark_q[c], rtol=0, atol=1e-12), c
+        assert np.allclose(few[c], spark_q[c], rtol=0, atol=1e-12), c
 
 
 def test_kth_smallest_and_empty_columns(spark):
