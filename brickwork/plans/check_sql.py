@@ -213,6 +213,76 @@ SELECT year, quarter, region_name, make_date(year, quarter * 3, 1) AS quarter_da
 FROM matched_sales WHERE year >= 2015 AND region_name IS NOT NULL GROUP BY year, quarter, region_name"""
 )
 
+# Each sale row from 2015 with the certificate of its postcode, within 730 days, whose address
+# is closest by edit distance (at most a fifth of the longer address).
+FUZZY_CTE = f"""
+fuzzy_sales AS (
+  SELECT sale_row, transaction_id, postcode_nospace, date_of_transfer,
+         regexp_replace(upper(concat_ws(' ', saon, paon, street)), ' +', ' ', 'g') AS sale_address
+  FROM region_sales WHERE year >= 2015
+),
+fuzzy_certs AS (
+  SELECT lmk_key, postcode_nospace, lodgement_date,
+         CASE WHEN town IS NOT NULL AND town <> '' AND ends_with(clean, town)
+              THEN {_strip("substring(clean, 1, length(clean) - length(town))")}
+              ELSE clean END AS cert_address
+  FROM (SELECT *, regexp_replace(replace(epc_address, ',', ''), ' +', ' ', 'g') AS clean,
+               upper({_strip("address3")}) AS town
+        FROM certificates)
+),
+address_chars AS (
+  SELECT DISTINCT unnest(string_split(sale_address, '')) AS ch FROM fuzzy_sales
+  UNION SELECT DISTINCT unnest(string_split(cert_address, '')) AS ch FROM fuzzy_certs
+),
+-- DuckDB's levenshtein counts bytes; each non-ASCII character is first mapped to an unused
+-- one-byte code so that the distance counts characters.
+wide_chars AS (SELECT ch, row_number() OVER (ORDER BY ch) AS k FROM address_chars WHERE ord(ch) > 127),
+free_codes AS (
+  SELECT range AS code, row_number() OVER (ORDER BY range) AS k FROM range(1, 128)
+  WHERE range NOT IN (SELECT ord(ch) FROM address_chars WHERE ord(ch) <= 127)
+),
+char_map AS (
+  SELECT coalesce(string_agg(ch, '' ORDER BY k), '') AS src, coalesce(string_agg(chr(CAST(code AS INTEGER)), '' ORDER BY k), '') AS dst
+  FROM wide_chars JOIN free_codes USING (k)
+),
+fuzzy_pairs AS (
+  SELECT s.sale_row, s.transaction_id, c.lmk_key, c.lodgement_date,
+         CAST(levenshtein(translate(s.sale_address, m.src, m.dst), translate(c.cert_address, m.src, m.dst)) AS INTEGER) AS distance,
+         CAST(date_diff('day', s.date_of_transfer, c.lodgement_date) AS INTEGER) AS gap_days,
+         greatest(length(s.sale_address), length(c.cert_address)) AS longer
+  FROM fuzzy_sales s JOIN fuzzy_certs c USING (postcode_nospace) CROSS JOIN char_map m
+  WHERE abs(date_diff('day', s.date_of_transfer, c.lodgement_date)) <= 730
+),
+fuzzy AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY sale_row ORDER BY distance, abs(gap_days), lodgement_date, lmk_key) AS rn
+    FROM fuzzy_pairs WHERE distance <= longer * 0.2
+  ) WHERE rn = 1
+)"""
+
+MATCH_FUZZY_SQL = (
+    _with(CLEAN_SALES_CTE, CERTIFICATES_CTE, LOOKUP_CTE, REGION_SALES_CTE, FUZZY_CTE)
+    + "\nSELECT transaction_id, lmk_key, distance, gap_days FROM fuzzy"
+)
+
+FUZZY_MATCH_AGREEMENT_SQL = (
+    _with(CLEAN_SALES_CTE, CERTIFICATES_CTE, LOOKUP_CTE, REGION_SALES_CTE, NEAREST_CTE, FUZZY_CTE)
+    + """,
+exact AS (
+  SELECT transaction_id, min(region_name) AS region_name, min(lmk_key) AS exact_key
+  FROM matched_sales WHERE lmk_key IS NOT NULL GROUP BY transaction_id
+),
+fz AS (SELECT transaction_id, min(lmk_key) AS fuzzy_key FROM fuzzy GROUP BY transaction_id),
+counted AS (
+  SELECT region_name, count(*) AS n_exact, count(fuzzy_key) AS n_fuzzy,
+         count(*) FILTER (WHERE fuzzy_key = exact_key) AS n_same
+  FROM exact LEFT JOIN fz USING (transaction_id) GROUP BY region_name
+)
+SELECT region_name, n_exact, n_fuzzy, n_same, CAST(n_same AS DOUBLE) / n_exact AS agreement,
+       CAST(n_fuzzy AS DOUBLE) / n_exact AS fuzzy_found
+FROM counted"""
+)
+
 # The jobs below read the feature table; the columns they use come unchanged from the
 # region join (later joins keep one row per sale), so the region-joined sales stand in.
 QUARTERLY_MEDIAN_PRICE_SQL = (
@@ -264,6 +334,8 @@ STATEMENTS = {
     "ingest_dated_series": DATED_SERIES_SQL,
     "ingest_period_series": PERIOD_SERIES_SQL,
     "certificate_candidates": CERTIFICATE_CANDIDATES_SQL,
+    "match_fuzzy": MATCH_FUZZY_SQL,
+    "fuzzy_match_agreement": FUZZY_MATCH_AGREEMENT_SQL,
     "region_quarter_price_coverage": REGION_QUARTER_PRICE_COVERAGE_SQL,
     "quarterly_median_price": QUARTERLY_MEDIAN_PRICE_SQL,
     "rank_regions": RANK_REGIONS_SQL,
