@@ -36,6 +36,45 @@ GRID_SCHEMA = "model string, feature_set string, mae_gbp double, rmse_gbp double
 GRID_COLUMNS = ("model", "feature_set", "mae_gbp", "rmse_gbp", "r2", "n_train", "n_test")
 
 
+# Encoded training data per partition when fitting: iterative learners run one Spark job
+# per tree level or iteration, so small tables are fitted in few partitions while large
+# ones keep one partition per this many bytes.
+FIT_PARTITION_BYTES = 64 * 1024 * 1024
+
+
+def sized_for_fitting(train: DataFrame) -> DataFrame:
+    """``train`` in about one partition per ``FIT_PARTITION_BYTES`` of its rows, never more
+    partitions than it has.
+
+    The estimate is rows x columns x 8 bytes. Fixing the partition count from the data
+    also makes row sampling inside the learners independent of the cluster's core count.
+    """
+    rows = train.count()
+    wanted = max(1, math.ceil(rows * len(train.columns) * 8 / FIT_PARTITION_BYTES))
+    current = train.rdd.getNumPartitions()
+    return train.coalesce(wanted) if wanted < current else train
+
+
+# Independent model fits submitted at once, as MLlib's tuning ``parallelism`` does: each
+# fit runs many small Spark jobs one after another, so concurrent fits fill the executors.
+FIT_PARALLELISM = 6
+
+
+def fit_concurrently(fits: list) -> list:
+    """Results of the zero-argument ``fits`` in order, run from up to ``FIT_PARALLELISM`` threads.
+
+    Stages the fits share must already be written, so no two threads build one stage.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.util import inheritable_thread_target
+
+    if len(fits) <= 1:
+        return [f() for f in fits]
+    with ThreadPoolExecutor(max_workers=min(FIT_PARALLELISM, len(fits))) as pool:
+        return list(pool.map(lambda f: inheritable_thread_target(f)(), fits))
+
+
 class Modelling:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -62,7 +101,7 @@ class Modelling:
         """Load a saved model, or fit it on ``train`` (encoding fitted on those rows) and save it."""
         if self.store.has(name):
             return self.store.load(name)
-        train = train.cache()
+        train = sized_for_fitting(train).cache()
         enc = fit_encoding(train, feature_set)
         info: dict = {"kind": kind, "feature_set": feature_set}
         alpha = None
@@ -183,12 +222,13 @@ def train_model_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _m(spark, tables_dir)
 
     def build() -> DataFrame:
+        m.split()
+        pairs = [(kind, fs) for kind in M.MODEL_KINDS for fs in FEATURE_SETS]
+        models = fit_concurrently([lambda kind=kind, fs=fs: m.model(kind, fs) for kind, fs in pairs])
         rows = []
-        for kind in M.MODEL_KINDS:
-            for fs in FEATURE_SETS:
-                saved = m.model(kind, fs)
-                r = M.regression_metrics(M.predict(saved.model, m.test_rows())).first()
-                rows.append((kind, fs, r.mae_gbp, r.rmse_gbp, r.r2, int(saved.info.get("n_train", 0)), int(r.n_test)))
+        for (kind, fs), saved in zip(pairs, models):
+            r = M.regression_metrics(M.predict(saved.model, m.test_rows())).first()
+            rows.append((kind, fs, r.mae_gbp, r.rmse_gbp, r.r2, int(saved.info.get("n_train", 0)), int(r.n_test)))
         return spark.createDataFrame(rows, GRID_SCHEMA)
 
     fresh = not m.ws.has("model_grid")
@@ -235,9 +275,11 @@ def cross_validate(spark: SparkSession, tables_dir: str, folds: int = 5) -> Data
     """Five-fold cross-validated log-scale R2 of the boosted model, with mean and population std."""
     m = _m(spark, tables_dir)
     rows = sampling.with_folds(m.prepared(), folds, salt="cv")
+    models = fit_concurrently(
+        [lambda k=k: _boosted(m, f"boosted_trees_C_cv{k}", rows.where(F.col("fold") != k)) for k in range(1, folds + 1)]
+    )
     scores = []
-    for k in range(1, folds + 1):
-        saved = _boosted(m, f"boosted_trees_C_cv{k}", rows.where(F.col("fold") != k))
+    for k, saved in zip(range(1, folds + 1), models):
         r = M.regression_metrics(M.predict(saved.model, rows.where(F.col("fold") == k))).first()
         scores.append((str(k), r.r2))
     values = np.array([s for _, s in scores], dtype=float)
@@ -253,12 +295,14 @@ def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _m(spark, tables_dir)
     train = sampling.with_draw(m.split().where(~F.col("is_test")), "_draw", "curve")
     test = m.test_rows()
-    rows = []
-    for frac in LEARNING_FRACTIONS:
+    def fit(frac: float) -> M.SavedModel:
         if frac >= 1.0:
-            saved = m.model(*BEST)
-        else:
-            saved = _boosted(m, f"boosted_trees_C_lc{int(round(frac * 100))}", train.where(F.col("_draw") < frac).drop("_draw"))
+            return m.model(*BEST)
+        return _boosted(m, f"boosted_trees_C_lc{int(round(frac * 100))}", train.where(F.col("_draw") < frac).drop("_draw"))
+
+    models = fit_concurrently([lambda frac=frac: fit(frac) for frac in LEARNING_FRACTIONS])
+    rows = []
+    for frac, saved in zip(LEARNING_FRACTIONS, models):
         r = M.regression_metrics(M.predict(saved.model, test)).first()
         rows.append((frac, int(saved.info.get("n_train", 0)), r.r2, r.mae_gbp))
     return spark.createDataFrame(rows, "fraction double, n_train bigint, r2 double, mae_gbp double")
@@ -270,13 +314,16 @@ TRIM_CUTOFFS = ((1.0, 99.0), (2.0, 98.0), (5.0, 95.0))
 def outlier_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared rows and boosted-model accuracy for each price-trimming cut-off."""
     m = _m(spark, tables_dir)
-    rows = []
-    for lo, hi in TRIM_CUTOFFS:
-        split = m.split(lo / 100, hi / 100)
+    splits = [m.split(lo / 100, hi / 100) for lo, hi in TRIM_CUTOFFS]
+
+    def fit(lo: float, hi: float, split: DataFrame) -> M.SavedModel:
         if (lo, hi) == (1.0, 99.0):
-            saved = m.model(*BEST)
-        else:
-            saved = _boosted(m, f"boosted_trees_C_trim{int(lo)}_{int(hi)}", split.where(~F.col("is_test")))
+            return m.model(*BEST)
+        return _boosted(m, f"boosted_trees_C_trim{int(lo)}_{int(hi)}", split.where(~F.col("is_test")))
+
+    models = fit_concurrently([lambda c=c, split=split: fit(c[0], c[1], split) for c, split in zip(TRIM_CUTOFFS, splits)])
+    rows = []
+    for (lo, hi), split, saved in zip(TRIM_CUTOFFS, splits, models):
         r = M.regression_metrics(M.predict(saved.model, split.where(F.col("is_test")))).first()
         rows.append((lo, hi, m.prepared(lo / 100, hi / 100).count(), r.mae_gbp, r.r2))
     return spark.createDataFrame(rows, "lower_pct double, upper_pct double, n_rows bigint, mae_gbp double, r2 double")
@@ -286,11 +333,14 @@ def temporal_validation(spark: SparkSession, tables_dir: str, last_train_year: i
     """Random 80/20 holdout against training up to ``last_train_year`` and testing on later years."""
     m = _m(spark, tables_dir)
     rows = []
-    saved = m.model(*BEST)
-    r = M.regression_metrics(M.predict(saved.model, m.test_rows())).first()
-    rows.append(("random", int(saved.info.get("n_train", 0)), int(r.n_test), r.r2, r.mae_gbp))
     prepared = m.prepared()
-    saved = _boosted(m, "boosted_trees_C_temporal", prepared.where(F.col("year") <= last_train_year))
+    m.split()
+    best, later = fit_concurrently(
+        [lambda: m.model(*BEST), lambda: _boosted(m, "boosted_trees_C_temporal", prepared.where(F.col("year") <= last_train_year))]
+    )
+    r = M.regression_metrics(M.predict(best.model, m.test_rows())).first()
+    rows.append(("random", int(best.info.get("n_train", 0)), int(r.n_test), r.r2, r.mae_gbp))
+    saved = later
     r = M.regression_metrics(M.predict(saved.model, prepared.where(F.col("year") > last_train_year))).first()
     rows.append(("temporal", int(saved.info.get("n_train", 0)), int(r.n_test), r.r2, r.mae_gbp))
     return spark.createDataFrame(rows, "split string, n_train bigint, n_test bigint, r2 double, mae_gbp double")
