@@ -18,7 +18,7 @@ from brickwork.sources import tables as T
 from brickwork.sources.sinks import write_parquet
 
 # Bumped whenever a stage's definition changes, so older stages are not reused.
-STAGE_FORMAT = "v5"
+STAGE_FORMAT = "v6"
 
 ALL_TABLES = (
     T.SALES, T.CERTIFICATES, T.POSTCODES, T.REQUESTS, T.REGIONS, T.SERIES, T.PANELS,

@@ -8,15 +8,35 @@ from pyspark.sql import functions as F
 from brickwork.session import path_exists
 
 
-def cluster_by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
-    """Range-partition rows on the partition columns, then a hash of the whole row.
+# Rows per written file of a partitioned table (about 100 MB of sales columns).
+ROWS_PER_FILE = 1_000_000
 
-    Without it every write task opens a file in every partition folder it holds rows
-    for (tasks x years files). Ranged rows give each task about one folder, so there are
-    about as many files as tasks, and the row hash splits a large year over many tasks.
+
+def cluster_by_partition(df: DataFrame, partition_by: list[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rows grouped so each write task fills about one partition folder.
+
+    Without it every write task opens a file in every folder it holds rows for (tasks x
+    folders files). Here one narrow aggregate counts the rows of each folder (only the
+    columns it needs are read); a folder gets one write slot per ``rows_per_file`` rows and
+    a row hash picks the slot, so files are about rows / ``rows_per_file`` and a large
+    folder is split over many tasks. The per-folder table is as small as the folder list.
     """
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.repartitionByRange(*[F.col(c) for c in partition_by], spread)
+    counts = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_rows"))
+    spreads = counts.select(*partition_by, F.greatest(F.lit(1), F.ceil(F.col("_rows") / rows_per_file)).cast("long").alias("_spread"))
+    slots = int(spreads.agg(F.sum("_spread")).first()[0] or 1)
+    keys = [F.col(c) for c in partition_by]
+    spread = spreads.select(*[F.col(c).alias(f"_k_{c}") for c in partition_by], "_spread")
+    cond = None
+    for c in partition_by:
+        term = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+        cond = term if cond is None else cond & term
+    slot = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_spread"))
+    return (
+        df.join(F.broadcast(spread), cond)
+        .withColumn("_slot", slot)
+        .repartition(slots, *keys, F.col("_slot"))
+        .drop("_slot", "_spread", *[f"_k_{c}" for c in partition_by])
+    )
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, overwrite: bool = False) -> str:
