@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickwork.llm import language_id, packing, quality, simhash, token_counts
+from brickwork.llm import chat, decontamination, language_id, minhash, packing, quality, simhash, surrogates, token_counts
 from brickwork.llm.common import held_out, read_table
 
 GOOD = 0.7
@@ -43,3 +43,29 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near copies it belongs to."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MinHash fingerprints of every document and its edited version, with their likeness."""
+    return minhash.compare_edited(read_table(spark, tables_dir, "documents"))
+
+
+def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its words, those inside benchmark windows, and the items they belong to."""
+    docs, benchmark = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    hits = decontamination.find_hits(docs, benchmark)
+    n_hit = decontamination.words_hit(F.col("spans")).cast("long")
+    return hits.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
+
+
+def render_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation rendered once from each participant's point of view."""
+    return chat.rotate_perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def replace_personal_data(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:
+    """Every document with personal data replaced by surrogates that depend on ``key``."""
+    return surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), key).select("doc_id", "text", "n_replaced")
