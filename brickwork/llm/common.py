@@ -36,6 +36,21 @@ def sized(small: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROWS
     return F.broadcast(small) if (small.count() if rows is None else rows) <= limit else small
 
 
+def dealt_pairs(members: DataFrame, key: str, member: str, tile: int, order: list[str] | None = None) -> DataFrame:
+    """Rows of ``members`` so placed that every two of the same ``key`` meet in one task.
+
+    Keys with a single row are left out. A key's rows are dealt by ``member`` into tiles of
+    about ``tile``; cell (``low``, ``high``) holds two tiles, or one if they are equal, and
+    ``own`` is a row's tile. Rows come sorted by key, cell and ``order``.
+    """
+    sizes = members.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
+    tiles = F.ceil(F.col("n") / tile).cast("int")
+    tiled = members.join(sizes, key).withColumn("tiles", tiles).withColumn("own", F.pmod(F.xxhash64(member), F.col("tiles")).cast("int"))
+    met = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    cells = met.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("n", "tiles", "other")
+    return cells.repartition(key, "low", "high").sortWithinPartitions(key, "low", "high", *(order or []))
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of the documents that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 # A chunk is two adjacent blocks; chunks start at every block.
 BLOCK = 12
@@ -132,10 +133,10 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qualit
 
 
 def score(docs: DataFrame, net: QualityNet, part: int = 1 << 19) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better) of the whole text of every row.
+    """``docs`` with ``score`` (0 to 1, higher is better) for the whole ``text`` of every row.
 
-    A null text counts as empty. Repeated rows each give a row, an empty table none; other
-    columns are ignored. Texts are run together up to ``part`` bytes, longer ones in parts.
+    A null text counts as empty. All rows and other columns stay, but for an old ``score``.
+    Texts are run together up to ``part`` bytes, longer ones in parts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
@@ -156,7 +157,7 @@ def score(docs: DataFrame, net: QualityNet, part: int = 1 << 19) -> DataFrame:
                 texts.clear()
                 owners.clear()
 
-            for k, text in enumerate(batch.column(1).to_pylist()):
+            for k, text in enumerate(batch.column("text").to_pylist()):
                 whole = (text or "").encode()
                 # Parts overlap by a chunk and the lags, so every chunk is seen with its lags.
                 for at in range(0, max(1, len(whole)), part):
@@ -169,6 +170,7 @@ def score(docs: DataFrame, net: QualityNet, part: int = 1 << 19) -> DataFrame:
                         held = 0
             if texts:
                 pool()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(net.probability(best).astype(float))], ["doc_id", "score"])
+            yield batch.append_column("score", pa.array(net.probability(best).astype(float)))
 
-    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    rest = docs.drop("score")
+    return rest.mapInArrow(predict, StructType([*rest.schema.fields, StructField("score", DoubleType())]))

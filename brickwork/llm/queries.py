@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickwork.llm import chat, decontamination, language_id, minhash, packing, quality, simhash, surrogates, token_counts
+from brickwork.llm import chat, decontamination, language_id, line_dedup, minhash, packing, quality, simhash, surrogates, token_counts
 from brickwork.llm.common import held_out, read_table
 
 GOOD = 0.7
@@ -16,7 +16,7 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a quarter of the labels is held out from learning."""
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     net = quality.fit(docs, labels.where(~held_out(F.col("doc_id"))))
-    return quality.score(docs, net).select(
+    return quality.score(docs.select("doc_id", "text"), net).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
     )
 
@@ -69,3 +69,8 @@ def render_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replace_personal_data(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:
     """Every document with personal data replaced by surrogates that depend on ``key``."""
     return surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), key).select("doc_id", "text", "n_replaced")
+
+
+def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    return line_dedup.remove_repeats(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_removed")

@@ -57,10 +57,10 @@ def shingle_hashes(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarra
     for k in range(1, size):  # the last words of a text start no shingle
         keep[bounds[1:][n >= k] - k] = False
     for i in np.flatnonzero((n > 0) & (n < size)):
-        whole = np.uint64(n[i])
-        for w in words[bounds[i] : bounds[i + 1]]:
-            whole = mixed(np.array([whole * np.uint64(_BASE) + w]))[0]
-        made[bounds[i]], keep[bounds[i]] = whole, True
+        whole = n[i : i + 1].astype(np.uint64)
+        for at in range(bounds[i], bounds[i + 1]):
+            whole = mixed(whole * np.uint64(_BASE) + words[at : at + 1])
+        made[bounds[i]], keep[bounds[i]] = whole[0], True
     return made[keep], np.where(n >= size, n - size + 1, np.minimum(n, 1))
 
 

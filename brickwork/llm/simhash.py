@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickwork.llm.common import stored
+from brickwork.llm.common import dealt_pairs, stored
 from brickwork.llm.components import smallest_reachable
 
 BITS = 64
@@ -147,13 +147,6 @@ def links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
     quarters = [F.shiftrightunsigned("bits", QUARTER * i).bitwiseAND((1 << QUARTER) - 1) for i in range(4)]
     keys = [F.lit(n << 2 * QUARTER) + F.shiftleft(quarters[i], QUARTER) + quarters[j] for n, (i, j) in enumerate(combinations(range(4), 2))]
     keyed = distinct.select("bits", F.explode(F.array(*keys)).alias("key"))
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    tiled = keyed.join(sizes, "key").withColumn("tiles", F.ceil(F.col("n") / TILE).cast("int"))
-    tiled = tiled.withColumn("own", F.pmod(F.xxhash64("bits"), F.col("tiles")).cast("int"))
-    # A tile meets itself and each other one once: cell (low, high).
-    cells = tiled.select("bits", "own", "key", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-    cells = cells.select("bits", "own", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
@@ -187,7 +180,7 @@ def links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
         if held:
             yield found(True)
 
-    dealt = cells.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    dealt = dealt_pairs(keyed, "key", "bits", TILE)
     return dealt.select("key", "low", "high", "own", "bits").mapInArrow(compare, "a long, b long").distinct()
 
 
