@@ -10,6 +10,7 @@ table; each piece finds its sequence from its length and its rank among pieces o
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from brickwork.llm.common import blocks, load_tokenizer, plain_stops, stored, to
 WINDOW = 2048
 # Pieces ranked together in one task.
 RANK_ROWS = 50_000
-WORKER_CHUNKS = 500_000
+WORKER_CHUNKS = 1_000_000
 
 PIECES = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -41,7 +42,7 @@ def cut_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", folder:
     closing = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(content.value).encode_batch
+        encode = load_tokenizer(content.value).encode_batch_fast
         known: dict[str, bytes] = {}
 
         def ids(text: str) -> Iterator[bytes]:
@@ -59,7 +60,7 @@ def cut_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", folder:
                         known.clear()
                     missing = [c for c in set(chunks) if c not in known]
                     found = encode(missing, add_special_tokens=False)
-                    known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(missing, found, strict=True))
+                    known.update((c, array("I", e.ids).tobytes()) for c, e in zip(missing, found, strict=True))
                     yield b"".join(map(known.__getitem__, chunks))
             yield closing
 
