@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like ``stored``, as compressed Parquet: for intermediates with a row for each line.
+
+    The folder stays below the shared checkpoint folder, as readers of the result need it.
+    """
+    path = f"{work_dir(df.sparkSession)}/corpus-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def sized(small: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``small`` with a broadcast hint if it has at most ``limit`` rows; a shuffle join else.
 
@@ -36,19 +47,21 @@ def sized(small: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROWS
     return F.broadcast(small) if (small.count() if rows is None else rows) <= limit else small
 
 
-def dealt_pairs(members: DataFrame, key: str, member: str, tile: int, order: list[str] | None = None) -> DataFrame:
+def dealt_pairs(members: DataFrame, key: str, member: str, tile: int, order: tuple[str, ...] = ()) -> DataFrame:
     """Rows of ``members`` so placed that every two of the same ``key`` meet in one task.
 
     Keys with a single row are left out. A key's rows are dealt by ``member`` into tiles of
     about ``tile``; cell (``low``, ``high``) holds two tiles, or one if they are equal, and
-    ``own`` is a row's tile. Rows come sorted by key, cell and ``order``.
+    ``own`` is a row's tile. Rows come sorted by key, cell and ``order``. ``members`` may bring
+    the number of a key's rows as ``n``.
     """
-    sizes = members.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
+    if "n" not in members.columns:
+        members = members.join(members.groupBy(key).agg(F.count("*").alias("n")).where("n > 1"), key)
     tiles = F.ceil(F.col("n") / tile).cast("int")
-    tiled = members.join(sizes, key).withColumn("tiles", tiles).withColumn("own", F.pmod(F.xxhash64(member), F.col("tiles")).cast("int"))
+    tiled = members.withColumn("tiles", tiles).withColumn("own", F.pmod(F.xxhash64(member), F.col("tiles")).cast("int"))
     met = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     cells = met.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("n", "tiles", "other")
-    return cells.repartition(key, "low", "high").sortWithinPartitions(key, "low", "high", *(order or []))
+    return cells.repartition(key, "low", "high").sortWithinPartitions(key, "low", "high", *order)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -3,20 +3,23 @@
 An exact set-similarity join over lines. A line's tokens are its shingles of five words. All
 lines order their tokens by rarity; two lines with a Jaccard similarity of at least 0.8 then
 share one of their first few tokens, so only those are shuffled. Tokens that one line alone
-has are dropped at once. For the lines left, the whole sets are read again, and pairs that
-pass the length and position filters are verified.
+has are dropped at once, and so are pairs that share too few of them. Whole sets are read
+again for the lines left and verified. Where very many lines share a token, each is compared
+with its earliest partners first and with more only until it matches, so a large group of
+near copies costs a few comparisons a line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickwork.llm.common import dealt_pairs, sized, stored
+from brickwork.llm.common import dealt_pairs, sized, stored, written
 from brickwork.llm.shingles import mixed, shingle_hashes
 
 SHINGLE = 5
@@ -26,7 +29,9 @@ LEAST_WORDS = 5
 # Token frequencies are counted by the top bits of the hash, so their table has a fixed size.
 FREQUENCY_BITS = 16
 TILE = 4_096
-_BYTES = 1 << 21
+# Earlier partners that a line gets from each token at first; a token with more is crowded.
+PARTNERS = 3
+_BYTES = 1 << 18
 
 
 def _low_bits(n: int) -> np.uint64:
@@ -85,8 +90,8 @@ def token_sets(lines: list[bytes], ranks: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def read_lines(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """``doc``, ``line`` (its number), ``whole`` (hash of its token set) and ``prefix`` of every
-    line with enough words. ``doc`` identifies id and text of a row."""
+    """``doc``, ``line`` (its number), ``whole`` (hash of its token set), ``size`` and ``prefix``
+    of every line with enough words. ``doc`` identifies id and text of a row."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +106,8 @@ def read_lines(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                 ends = np.cumsum(n)
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(tokens), dtype=np.uint64)])
                 whole = mixed(sums[ends] - sums[ends - n] + n.astype(np.uint64)).view(np.int64)
-                first = np.where(n > 0, n - np.ceil(SIMILAR * n - 1e-9).astype(np.int64) + 1, 0)
+                # Sets of fewer than four tokens resemble only equal ones.
+                first = np.where(n > 3, n - np.ceil(SIMILAR * n - 1e-9).astype(np.int64) + 1, 0)
                 own = np.flatnonzero([len(x.split(None, LEAST_WORDS)) >= LEAST_WORDS for x in lines])
                 starts, first = (ends - n)[own], first[own]
                 offsets = np.append(0, np.cumsum(first))
@@ -110,105 +116,161 @@ def read_lines(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                 at += len(texts)
                 prefix = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens[pick].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(number[own].astype(np.int32)), pa.array(whole[own]), prefix],
-                    ["doc_id", "text_hash", "line", "whole", "prefix"],
+                    [batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(number[own].astype(np.int32)), pa.array(whole[own]), pa.array(n[own].astype(np.int32)), prefix],
+                    ["doc_id", "text_hash", "line", "whole", "size", "prefix"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return keyed.mapInArrow(read, f"doc_id {kind}, text_hash long, line int, whole long, prefix array<long>")
+    return keyed.mapInArrow(read, f"doc_id {kind}, text_hash long, line int, whole long, size int, prefix array<long>")
 
 
 def shared_tokens(lines: DataFrame) -> DataFrame:
-    """``token`` and ``whole`` of prefix tokens that lines with different sets have."""
+    """``token``, ``whole``, ``size``, ``place`` of prefix tokens that ``n`` different sets have."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((2, 0), np.int64)
+        held = np.zeros((4, 0), np.int64)
         for batch in [*batches, None]:
             if batch is not None:
-                held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
-            token, whole = held
-            # The last token may go on in the next batch; one row of each of its sets is enough.
-            done = len(token) if batch is None else np.searchsorted(token, token[-1]) if len(token) else 0
-            new = np.ones(len(token), bool)
-            new[1:] = (token[1:] != token[:-1]) | (whole[1:] != whole[:-1])
+                held = np.concatenate([held, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
+            # One row of each of a token's sets is enough.
+            new = np.ones(held.shape[1], bool)
+            new[1:] = (held[:2, 1:] != held[:2, :-1]).any(axis=0)
             held = held[:, new]
-            done = int(new[:done].sum())
+            # The last token may go on in the next batch.
+            done = held.shape[1] if batch is None or not held.shape[1] else np.searchsorted(held[0], held[0, -1])
             ready, held = held[:, :done], held[:, done:]
-            same = np.zeros(done + 1, bool)
-            same[1:-1] = ready[0, 1:] == ready[0, :-1] if done else False
-            ready = ready[:, same[1:] | same[:-1]]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, ready)), ["token", "whole"])
+            _, at, n = np.unique(ready[0], return_inverse=True, return_counts=True)
+            ready = np.concatenate([ready, n[at][None]])[:, n[at] > 1]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, ready)), ["token", "whole", "size", "place", "n"])
 
-    tokens = lines.select(F.explode("prefix").alias("token"), "whole")
-    return tokens.repartition("token").sortWithinPartitions("token", "whole").mapInArrow(keep, "token long, whole long")
+    tokens = lines.select("whole", "size", F.posexplode("prefix").alias("place", "token")).select("token", "whole", "size", "place")
+    return tokens.repartition("token").sortWithinPartitions("token", "whole").mapInArrow(keep, "token long, whole long, size long, place long, n long")
 
 
 def read_sets(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """``whole`` and ``tokens`` (packed) of the lines in ``wanted``, read from their texts."""
+    """``whole`` and ``tokens`` of the lines in ``wanted``, read from their texts.
+
+    A set comes once for each repeated row of its document.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    by_text = stored(wanted.groupBy(F.col("first.text_hash").alias("text_hash")).agg(F.collect_set(F.struct("first.line", "whole")).alias("lines")))
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(sized(by_text, limit=200_000), "text_hash").select("text", "lines")
+    by_text = stored(wanted.groupBy(F.col("first.doc_id").alias("in_doc"), F.col("first.text_hash").alias("in_text")).agg(F.collect_set(F.struct("first.line", "whole")).alias("lines")))
+    same = docs["doc_id"].eqNullSafe(F.col("in_doc")) & (F.xxhash64(docs["text"]) == F.col("in_text"))
+    texts = docs.select("doc_id", "text").join(sized(by_text, wanted.count()), same).select("text", "lines")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, wanted in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                split = text.encode().split(b"\n")
-                tokens, n = token_sets([split[w["line"]] for w in wanted], shared.value)
-                packed = [p.tobytes() for p in np.split(tokens, np.cumsum(n)[:-1])]
-                yield pa.RecordBatch.from_arrays([pa.array([w["whole"] for w in wanted], pa.int64()), pa.array(packed, pa.binary())], ["whole", "tokens"])
+            for at in range(0, batch.num_rows, 128):
+                part = batch.slice(at, 128).to_pydict()
+                lines, names = [], []
+                for text, wanted in zip(part["text"], part["lines"], strict=True):
+                    split = text.encode().split(b"\n")
+                    lines += [split[w["line"]] for w in wanted]
+                    names += [w["whole"] for w in wanted]
+                tokens, n = token_sets(lines, shared.value)
+                sets = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)).astype(np.int32)), pa.array(tokens.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), sets], ["whole", "tokens"])
 
-    return texts.mapInArrow(read, "whole long, tokens binary").dropDuplicates(["whole"])
+    return texts.mapInArrow(read, "whole long, tokens array<long>")
 
 
-def later_match(sets: list[np.ndarray], places: np.ndarray, tiles: np.ndarray | None) -> Iterator[int]:
-    """Positions of sets that an earlier one matches; all share the token at ``places``.
+def fitting(size: np.ndarray, place: np.ndarray, i: np.ndarray, j: np.ndarray | int) -> np.ndarray:
+    """Whether sets i and j, which share the token at ``place``, can be similar enough.
 
-    ``tiles`` restricts the comparison to pairs from different tiles.
+    Their sizes must be close, and before and after that token they must have enough in common.
     """
-    sizes = np.array(list(map(len, sets)))
-    for k in range(1, len(sets)):
-        needed = np.ceil(SIMILAR / (1 + SIMILAR) * (sizes[:k] + sizes[k]) - 1e-9)
-        most = 1 + np.minimum(places[:k], places[k]) + np.minimum(sizes[:k] - places[:k], sizes[k] - places[k]) - 1
-        fit = (np.minimum(sizes[:k], sizes[k]) >= SIMILAR * np.maximum(sizes[:k], sizes[k]) - 1e-9) & (most >= needed)
-        if tiles is not None:
-            fit &= tiles[:k] != tiles[k]
-        for j in np.flatnonzero(fit):
-            at = np.minimum(np.searchsorted(sets[j], sets[k]), sizes[j] - 1)
-            if (sets[j][at] == sets[k]).sum() >= needed[j]:
-                yield k
-                break
+    most = np.minimum(place[i], place[j]) + np.minimum(size[i] - place[i], size[j] - place[j])
+    close = np.minimum(size[i], size[j]) >= SIMILAR * np.maximum(size[i], size[j]) - 1e-9
+    return close & (most >= SIMILAR / (1 + SIMILAR) * (size[i] + size[j]) - 1e-9)
 
 
-def near_repeats(lines: DataFrame, firsts: DataFrame, docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """``whole`` of the token sets that a similar set precedes."""
-    shared = stored(shared_tokens(lines))
-    wanted = firsts.join(shared.select("whole").distinct(), "whole").select("whole", "first")
-    sets = read_sets(docs, wanted, ranks).join(wanted, "whole")
-    members = shared.join(sets, "whole")
+def candidates(members: DataFrame, skip: int, take: int) -> DataFrame:
+    """Pairs that may match: for each open set and token, some of its earlier partners.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, held = None, []
+    Returns ``later``, ``earlier``, ``more`` (whether partners beyond ``skip`` + ``take`` are
+    left), ``common`` (tokens that gave this pair) and ``needed`` (prefix tokens that two
+    similar sets of these sizes share at least).
+    """
 
-        def found() -> pa.RecordBatch:
-            sets = [np.frombuffer(t, np.uint64) for _, _, t in held]
-            token = np.array([cell[0]]).view(np.uint64)[0]
-            places = np.array([np.searchsorted(s, token) for s in sets])
-            tiles = np.array([own for own, _, _ in held]) if cell[1] != cell[2] else None
-            return pa.RecordBatch.from_arrays([pa.array([held[k][1] for k in later_match(sets, places, tiles)], pa.int64())], ["whole"])
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((8, 0), np.int64)
+        for batch in [*batches, None]:
+            if batch is not None:
+                held = np.concatenate([held, np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])], axis=1)
+            cuts = np.flatnonzero((held[:3, 1:] != held[:3, :-1]).any(axis=0)) + 1
+            end = held.shape[1] if batch is None else cuts[-1] if len(cuts) else 0
+            _, low, high, own, whole, size, place, is_open = held[:, :end]
+            held = held[:, end:]
+            starts = np.append(0, cuts[cuts < end]) if end else np.zeros(0, np.int64)
+            sizes = np.diff(np.append(starts, end))
+            cell = np.repeat(np.arange(len(starts)), sizes)
+            few = np.repeat(sizes <= PARTNERS, sizes)
+            later, earlier = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for step in range(1, min(PARTNERS, end)):
+                i = np.flatnonzero((cell[step:] == cell[:-step]) & few[step:])
+                later.append(i + step)
+                earlier.append(i)
+            for a, n in zip(starts[sizes > PARTNERS], sizes[sizes > PARTNERS], strict=True):
+                for k in range(a + 1, a + n):
+                    if is_open[k]:
+                        i = np.arange(a, k)
+                        i = i[fitting(size, place, i, k) & ((low[k] == high[k]) | (own[i] != own[k]))][: skip + take + 1]
+                        later.append(np.full(len(i), k))
+                        earlier.append(i)
+            j, i = np.concatenate(later), np.concatenate(earlier)
+            fit = fitting(size, place, i, j) & ((low[j] == high[j]) | (own[i] != own[j])) & (is_open[j] > 0)
+            j, i = j[fit], i[fit]
+            order = np.lexsort((i, j))
+            j, i = j[order], i[order]
+            turn = np.arange(len(j)) - np.searchsorted(j, j)
+            pick = (turn >= skip) & (turn < skip + take)
+            more = np.isin(j[pick], j[turn >= skip + take])
+            j, i = j[pick], i[pick]
+            overlap = np.ceil(SIMILAR / (1 + SIMILAR) * (size[i] + size[j]) - 1e-9)
+            needed = np.maximum(1, overlap - np.ceil(SIMILAR * np.maximum(size[i], size[j]) - 1e-9) + 1).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(whole[j]), pa.array(whole[i]), pa.array(more), pa.array(needed)], ["later", "earlier", "more", "needed"])
+
+    dealt = dealt_pairs(members, "token", "whole", TILE, ("first",))
+    found = dealt.select("token", "low", "high", "own", "whole", "size", "place", "open").mapInArrow(pair, "later long, earlier long, more boolean, needed long")
+    return found.groupBy("later", "earlier").agg(F.max("more").alias("more"), F.count("*").alias("common"), F.max("needed").alias("needed"))
+
+
+def matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``whole`` of the later sets of ``pairs`` that really match the earlier one."""
+    one, two = (sets.select(F.col("whole").alias(side), F.col("tokens").alias(f"{side}_tokens")) for side in ("later", "earlier"))
+    common = F.size(F.array_intersect("later_tokens", "earlier_tokens"))
+    enough = common >= SIMILAR / (1 + SIMILAR) * (F.size("later_tokens") + F.size("earlier_tokens")) - 1e-9
+    return stored(pairs.select("later", "earlier").join(one, "later").join(two, "earlier").where(enough).select(F.col("later").alias("whole")).distinct())
 
-        for batch in batches:
-            for token, low, high, own, whole, tokens in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if cell != (token, low, high):
-                    if len(held) > 1:
-                        yield found()
-                    cell, held = (token, low, high), []
-                held.append((own, whole, tokens))
-        if len(held) > 1:
-            yield found()
 
-    dealt = dealt_pairs(members, "token", "whole", TILE, ["first"])
-    return dealt.select("token", "low", "high", "own", "whole", "tokens").mapInArrow(compare, "whole long").distinct()
+def near_repeats(lines: DataFrame, firsts: DataFrame, docs: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """``whole`` of the token sets that a similar set precedes."""
+    members = written(shared_tokens(lines).join(firsts.select("whole", "first"), "whole"))
+    crowded = stored(members.where(F.col("n") > PARTNERS + 1))
+    crowd = stored(crowded.select("whole").distinct())
+    # Sets without a crowded token have all their pairs here, with all tokens they share.
+    pairs = candidates(members.withColumn("open", F.lit(1)), 0, PARTNERS)
+    pairs = pairs.join(sized(crowd.select(F.col("whole").alias("later"), F.lit(True).alias("crowded"))), "later", "left")
+    pairs = stored(pairs.where("crowded OR common >= needed").select("later", "earlier", "common", "more"))
+    wanted = stored(pairs.select("later").union(pairs.select("earlier")).union(crowd).distinct().withColumnRenamed("later", "whole"))
+    sets = written(read_sets(docs, firsts.join(wanted, "whole").select("whole", "first"), ranks))
+
+    def without(rows: DataFrame, done: DataFrame) -> DataFrame:
+        return rows.join(sized(done.withColumnRenamed("whole", "later")), "later", "left_anti")
+
+    # The partner with most tokens in common settles most sets.
+    found = [matching(pairs.groupBy("later").agg(F.max_by("earlier", F.struct("common", "earlier")).alias("earlier")), sets)]
+    pairs = stored(without(pairs, found[0]))
+    skip, take = PARTNERS, 16 * PARTNERS
+    while not pairs.isEmpty():
+        needed = stored(pairs.select("later").union(pairs.select("earlier")).distinct().withColumnRenamed("later", "whole"))
+        found.append(matching(pairs, sets.join(sized(needed), "whole")))
+        left = stored(without(pairs.where("more").select("later").distinct(), found[-1]).select(F.col("later").alias("whole"), F.lit(1).alias("open")))
+        if left.isEmpty():
+            break
+        pairs = stored(candidates(crowded.join(sized(left), "whole", "left").fillna(0, ["open"]), skip, take))
+        skip, take = skip + take, 16 * take
+    return reduce(DataFrame.unionAll, found).distinct()
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -219,9 +281,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     five words stay. Rows that repeat both id and text count as one.
     """
     ranks = frequency_ranks(docs)
-    lines = stored(read_lines(docs, ranks))
+    lines = written(read_lines(docs, ranks))
     place = F.struct("doc_id", "text_hash", "line")
-    firsts = stored(lines.groupBy("whole").agg(F.min(place).alias("first"), F.max(place).alias("last")))
+    firsts = written(lines.groupBy("whole").agg(F.min(place).alias("first"), F.max(place).alias("last")))
     near = near_repeats(lines, firsts, docs, ranks).withColumn("near", F.lit(True))
     again = stored(firsts.join(near, "whole", "left").where("near OR first <> last").select("whole", "first", "near"))
     repeats = lines.select("doc_id", "text_hash", "line", "whole").join(sized(again), "whole").where(F.col("near").isNotNull() | (place != F.col("first")))

@@ -8,10 +8,6 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = 0xD6E8FEB86659FD93
-_SPACE = np.zeros(256, bool)
-_SPACE[list(b" \t\n\r\v\f")] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
 
 _powers = np.ones((2, 1), np.uint64)
 
@@ -38,14 +34,14 @@ def shingle_hashes(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarra
     Words lie between ASCII white space, and A-Z count as lower case. A shingle is ``size``
     consecutive words; a text of fewer words, but not none, has one of all its words.
     """
-    data = _LOWER[np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)]
-    gaps = _SPACE[data]
+    data = np.frombuffer(b"\n".join([b"", *texts, b""]).lower(), np.uint8)
+    gaps = (data == 32) | (data - np.uint8(9) < 5)
     starts = np.flatnonzero(gaps[:-1] & ~gaps[1:]) + 1
     ends = np.flatnonzero(~gaps[:-1] & gaps[1:]) + 1
     power, inverse = _powers_to(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=total[1:])
-    words = mixed((total[ends] - total[starts]) * inverse[starts])
+    np.cumsum(data.astype(np.uint64) * power[: len(data)], out=total[1:])
+    words = mixed((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
     first = np.cumsum([1, *(len(t) + 1 for t in texts)])
     bounds = np.searchsorted(starts, first)
     n = np.diff(bounds)
