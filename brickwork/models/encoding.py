@@ -52,6 +52,8 @@ class Encoding:
     feature_set: str
     numeric: list[tuple[str, float | None, float]] = field(default_factory=list)
     categorical: list[tuple[str, list[str | None]]] = field(default_factory=list)
+    # Encode a missing number as 0, the training mean, instead of null.
+    fill_missing: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -68,10 +70,8 @@ class Encoding:
         """One SQL expression per encoded feature, in ``names`` order."""
         out = []
         for c, mean, scale in self.numeric:
-            if mean is None:
-                out.append("CAST(NULL AS DOUBLE)")
-            else:
-                out.append(f"(CAST({_quote(c)} AS DOUBLE) - {_sql_double(mean)}) / {_sql_double(scale)}")
+            value = "CAST(NULL AS DOUBLE)" if mean is None else f"(CAST({_quote(c)} AS DOUBLE) - {_sql_double(mean)}) / {_sql_double(scale)}"
+            out.append(f"COALESCE({value}, 0.0D)" if self.fill_missing else value)
         for c, levels in self.categorical:
             for lv in levels:
                 cond = f"{_quote(c)} IS NULL" if lv is None else f"{_quote(c)} = {_sql_string(lv)}"
@@ -99,7 +99,7 @@ class Encoding:
         return sorted(out)
 
     def to_json(self) -> str:
-        return json.dumps({"feature_set": self.feature_set, "numeric": self.numeric, "categorical": self.categorical})
+        return json.dumps({"feature_set": self.feature_set, "numeric": self.numeric, "categorical": self.categorical, "fill_missing": self.fill_missing})
 
     @staticmethod
     def from_json(text: str) -> Encoding:
@@ -108,6 +108,7 @@ class Encoding:
             d["feature_set"],
             [tuple(x) for x in d["numeric"]],
             [(c, list(levels)) for c, levels in d["categorical"]],
+            d["fill_missing"],
         )
 
 

@@ -67,7 +67,10 @@ def fit(train: DataFrame, encoding: Encoding, estimator) -> PipelineModel:
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Input rows with complete features, plus ``predicted_log_price`` and ``predicted_price``."""
+    """Input rows plus ``predicted_log_price`` and ``predicted_price``.
+
+    Rows with a missing number are left out unless the model's encoding fills it.
+    """
     out = model.transform(df)
     helper = [c for c in out.columns if c.startswith("__f")] + ["features"]
     return out.drop(*helper).withColumn("predicted_price", F.exp("predicted_log_price"))

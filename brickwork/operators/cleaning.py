@@ -110,7 +110,7 @@ def derive_sale_columns(df: DataFrame) -> DataFrame:
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Standard, added sales with a valid type, price in range, ISO date and postcode.
 
-    Change and delete records are not applied here (see ``changes.current_sales``).
+    Change and delete records are not applied here (see ``streaming.sales_stream.current_sales``).
     Verbatim repeated rows stay repeated.
     """
     typed = typed_sales(raw)

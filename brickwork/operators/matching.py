@@ -54,7 +54,7 @@ def nearest_certificate(
     certs: DataFrame,
     max_gap: int = MAX_GAP_DAYS,
     start_year: int = MATCH_START_YEAR,
-    bucket_days: int = 61,
+    bucket_days: int = MAX_GAP_DAYS,
 ) -> DataFrame:
     """Every enriched row once, with the nearest-dated certificate of the same address.
 

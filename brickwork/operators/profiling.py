@@ -415,6 +415,9 @@ def vif_from_gram(g: np.ndarray, tol: float = 1e-10) -> list[float | None]:
     """
     p = g.shape[0]
     out: list[float | None] = []
+    # Columns of unit length: the ratio stays, and no small column drowns in a large one.
+    length = np.sqrt(np.where(np.diag(g) > 0, np.diag(g), 1.0))
+    g = g / np.outer(length, length)
     for i in range(p):
         gii = g[i, i]
         if gii <= 0:

@@ -103,6 +103,8 @@ class Modelling:
             return self.store.load(name)
         train = sized_for_fitting(train).cache()
         enc = fit_encoding(train, feature_set)
+        # Only plain least squares is fitted on, and scores, complete rows alone.
+        enc.fill_missing = kind != "ols"
         info: dict = {"kind": kind, "feature_set": feature_set}
         alpha = None
         if kind == "lasso":
@@ -383,7 +385,7 @@ def partial_dependence(spark: SparkSession, tables_dir: str, feature: str = "flo
     lo, hi = train.agg(F.percentile(feature, [0.05, 0.95])).first()[0]
     grid = [float(v) for v in np.linspace(lo, hi, points)]
     forced = m.test_rows().withColumn("grid_value", F.explode(F.array(*[F.lit(v) for v in grid])))
-    forced = forced.withColumn(feature, F.col("grid_value").cast(dict(forced.dtypes)[feature]))
+    forced = forced.withColumn(feature, F.col("grid_value"))
     pred = M.predict(saved.model, forced)
     return pred.groupBy("grid_value").agg(
         F.avg("predicted_log_price").alias("mean_predicted_log_price"),

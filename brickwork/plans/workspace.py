@@ -9,6 +9,7 @@ of the inputs, so changed inputs get fresh stages; ``overwrite=True`` rebuilds.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,12 @@ from brickwork.sources import tables as T
 from brickwork.sources.sinks import write_parquet
 
 # Bumped whenever a stage's definition changes, so older stages are not reused.
-STAGE_FORMAT = "v6"
+STAGE_FORMAT = "v7"
 
-ALL_TABLES = (
-    T.SALES, T.CERTIFICATES, T.POSTCODES, T.REQUESTS, T.REGIONS, T.SERIES, T.PANELS,
+# The tables that stages are built from. Valuation requests are read anew by each job, so
+# new ones leave stages and models alone.
+STAGE_TABLES = (
+    T.SALES, T.CERTIFICATES, T.POSTCODES, T.REGIONS, T.SERIES, T.PANELS,
     T.CENSUS, T.INDICATORS, T.AREAS, T.DEFAULTS,
 )
 
@@ -32,9 +35,13 @@ class Workspace:
         self.root = tables_dir.rstrip("/")
         self.overwrite = overwrite
         if stage_dir is None:
-            digest = fingerprint(spark, [T.table_path(self.root, t) for t in ALL_TABLES])
+            digest = fingerprint(spark, [T.table_path(self.root, t) for t in STAGE_TABLES])
             stage_dir = f"{work_dir(spark)}/stages-{STAGE_FORMAT}-{digest}"
         self.stage_dir = stage_dir
+        # Tables and stream progress that are kept up to date stay in one place for an input
+        # folder, however its tables change.
+        place = hashlib.sha1(self.root.encode()).hexdigest()[:16]
+        self.maintained_dir = f"{work_dir(spark)}/maintained-{STAGE_FORMAT}-{place}"
         self._built: set[str] = set()
 
     def table(self, name: str) -> DataFrame:

@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from brickwork.session import path_exists
 
 
-# Rows per written file of a partitioned table (about 100 MB of sales columns).
-ROWS_PER_FILE = 1_000_000
-
-
-def cluster_by_partition(df: DataFrame, partition_by: list[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def cluster_by_partition(df: DataFrame, partition_by: list[str], rows_per_file: int | None = None) -> DataFrame:
     """Rows grouped so each write task fills about one partition folder.
 
     Without it every write task opens a file in every folder it holds rows for (tasks x
-    folders files). Here one narrow aggregate counts the rows of each folder (only the
-    columns it needs are read); a folder gets one write slot per ``rows_per_file`` rows and
-    a row hash picks the slot, so files are about rows / ``rows_per_file`` and a large
-    folder is split over many tasks. The per-folder table is as small as the folder list.
+    folders files). By default Spark deals the rows by folder in the same pass that computes
+    them, and splits large folders by their measured bytes.
+
+    With ``rows_per_file``, one narrow aggregate first counts the rows of each folder; a
+    folder gets one write slot per that many rows and a row hash picks the slot.
     """
+    if rows_per_file is None:
+        return df.hint("rebalance", *partition_by)
     counts = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_rows"))
     spreads = counts.select(*partition_by, F.greatest(F.lit(1), F.ceil(F.col("_rows") / rows_per_file)).cast("long").alias("_spread"))
     slots = int(spreads.agg(F.sum("_spread")).first()[0] or 1)

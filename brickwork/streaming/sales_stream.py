@@ -25,26 +25,23 @@ from brickwork.sources import tables as T
 from brickwork.sources.sinks import overwrite_partitions, write_parquet
 
 
-def _sales_stream(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """Sales files in the input folder (``price_paid*.parquet``) as a stream."""
-    schema = ws.table(T.SALES).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{T.SALES}*.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(ws.root)
-    )
+def _sales_stream(spark: SparkSession, ws: Workspace, files_per_trigger: int | None = None) -> DataFrame:
+    """Sales files as a stream: ``price_paid*.parquet`` in the input folder, files or folders of files."""
+    reader = spark.readStream.schema(ws.table(T.SALES).schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{ws.root}/{T.SALES}*.parquet")
 
 
 def stream_ingest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean arriving sales files into the year-partitioned table; returns the table so far."""
     ws = Workspace(spark, tables_dir)
-    out = ws.path("stream/clean_sales")
+    out = f"{ws.maintained_dir}/clean_sales"
     query = (
         cleaning.clean_sales(_sales_stream(spark, ws))
         .writeStream.format("parquet")
         .partitionBy("year")
-        .option("checkpointLocation", ws.path("stream/clean_sales_checkpoint"))
+        .option("checkpointLocation", f"{ws.maintained_dir}/clean_sales_checkpoint")
         .trigger(availableNow=True)
         .start(out)
     )
@@ -80,10 +77,10 @@ def stream_region_month_totals(spark: SparkSession, tables_dir: str) -> DataFram
     """
     ws = Workspace(spark, tables_dir)
     lookup = P.postcode_lookup(ws).select("postcode_nospace", "region_name")
-    root = ws.path("stream/region_month_totals")
+    root = f"{ws.maintained_dir}/region_month_totals"
     totals = (
         cleaning.clean_sales(_sales_stream(spark, ws))
-        .join(F.broadcast(lookup), "postcode_nospace")
+        .join(lookup, "postcode_nospace")
         .groupBy("region_name", "year", "month")
         .agg(F.count(F.lit(1)).alias("n_sales"), F.sum("price").alias("total_price"))
     )
@@ -94,7 +91,7 @@ def stream_region_month_totals(spark: SparkSession, tables_dir: str) -> DataFram
     query = (
         totals.writeStream.outputMode("complete")
         .foreachBatch(publish)
-        .option("checkpointLocation", ws.path("stream/region_month_totals_checkpoint"))
+        .option("checkpointLocation", f"{ws.maintained_dir}/region_month_totals_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
@@ -109,11 +106,11 @@ def refresh_sales_years(spark: SparkSession, tables_dir: str, years: list[int] |
     """Re-derive the clean rows of transfer years ``years`` from all sales files and replace those partitions.
 
     The maintained table starts as a copy of the clean sales table. Other years keep
-    their files. Without ``years``, every year present in the input or the table is
+    their files; a refreshed year without rows left becomes empty. Without ``years``, every year present in the input or the table is
     refreshed.
     """
     ws = Workspace(spark, tables_dir)
-    table = ws.path("sales_table")
+    table = f"{ws.maintained_dir}/sales_table"
     if not path_exists(spark, f"{table}/_SUCCESS"):
         write_parquet(P.clean_sales(ws), table, partition_by=["year"], overwrite=True)
     fresh = cleaning.clean_sales(ws.table(T.SALES))
@@ -122,6 +119,10 @@ def refresh_sales_years(spark: SparkSession, tables_dir: str, years: list[int] |
         present |= {r.year for r in fresh.select("year").distinct().collect()}
         years = sorted(y for y in present if y is not None)
     overwrite_partitions(fresh.where(F.col("year").isin(*years)), table, ["year"])
+    left = {r.year for r in fresh.where(F.col("year").isin(*years)).select("year").distinct().collect()}
+    for year in set(years) - left:
+        if path_exists(spark, f"{table}/year={year}"):
+            spark.createDataFrame([], fresh.drop("year").schema).write.mode("overwrite").parquet(f"{table}/year={year}")
     return spark.read.parquet(table).select(*cleaning.CLEAN_SALES_COLUMNS)
 
 

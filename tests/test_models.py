@@ -124,3 +124,14 @@ def test_encoding_levels_null_and_unseen(spark):
     assert got[0] == [0.0, 0.0, 1.0, 0.0]
     assert got[1] == [None, 0.0, 0.0, 0.0]
     assert got[2][3] == 1.0
+
+
+def test_missing_numbers_are_scored_as_the_training_mean(spark):
+    rows = [(f"t{i}", float(50 + i % 7) if i % 2 else None, 11.0 + i % 5 / 10, "F" if i % 2 == 0 else "D") for i in range(60)]
+    df = spark.createDataFrame(rows, "transaction_id string, floor_area double, log_price double, property_type string")
+    enc = fit_encoding(df, "A")
+    enc.fill_missing = True
+    model = fit(df, enc, regressor("boosted_trees", maxIter=2))
+    scored = predict(model, df)
+    assert scored.count() == 60 and scored.where("predicted_price IS NULL").count() == 0
+    assert [r[0][0] for r in df.where("floor_area IS NULL").select(enc.feature_array()).distinct().collect()] == [0.0]

@@ -98,3 +98,14 @@ def test_samples_ignore_partitioning(spark):
     c2 = sorted(r.id for r in sampling.sample_cap(df.repartition(5), 50).collect())
     assert c1 == c2 and len(c1) == 50
     assert sampling.sample_cap(df, 5000).count() == 2000
+
+
+def test_vif_of_columns_of_very_different_size(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=400)
+    x = np.column_stack([0.1 * (1 + 0.2 * base), 1e7 * (2 + base + 0.1 * rng.normal(size=400)), 30 + rng.normal(size=400), rng.integers(0, 2, 400)])
+    got = {r.column_name: r.vif for r in profiling.vif_table(spark.createDataFrame(pd.DataFrame(x, columns=list("abcd"))), list("abcd")).collect()}
+    for i, name in enumerate("abcd"):
+        others = np.delete(x, i, axis=1) / np.abs(np.delete(x, i, axis=1)).max(axis=0)
+        left = x[:, i] - others @ np.linalg.lstsq(others, x[:, i], rcond=None)[0]
+        assert abs(got[name] / ((x[:, i] ** 2).sum() / (left**2).sum()) - 1) < 1e-6

@@ -66,3 +66,41 @@ def test_current_sales_applies_changes_and_deletes(spark):
     )
     got = {(r.transaction_id, r.price) for r in sales_stream.current_sales(raw).collect()}
     assert got == {("a", 120000.0), ("c", 50000.0)}
+
+
+def _changed(table, year, keep):
+    """The table without the rows of a transfer year that ``keep`` rejects, by position."""
+    dates = table["date_of_transfer"].to_pylist()
+    return table.filter([not (d or "").startswith(str(year)) or keep(i) for i, d in enumerate(dates)])
+
+
+def test_refresh_touches_only_the_years_asked_for(spark, data_root, scratch):
+    root = f"{scratch}/tables"
+    table = _copy_tables(f"{data_root}/sf0.001", root)
+    def count(years=()):
+        rows = sales_stream.refresh_sales_years(spark, root, list(years)).groupBy("year").count().collect()
+        return {r.year: r["count"] for r in rows}
+    before = count([2019, 2020])
+    pq.write_table(_changed(_changed(table, 2019, lambda i: i % 3 == 0), 2020, lambda i: False), f"{root}/price_paid.parquet")
+    after = count([2020])
+    assert 2020 in before and 2020 not in after
+    assert {y: n for y, n in after.items()} == {y: n for y, n in before.items() if y != 2020}
+    assert count([2019])[2019] < before[2019]
+
+
+def test_streams_read_folder_tables_and_add_late_files_once(spark, data_root, scratch):
+    root = f"{scratch}/tables"
+    table = _copy_tables(f"{data_root}/sf0.001", root)
+    os.rename(f"{root}/price_paid.parquet", f"{scratch}/whole.parquet")
+    os.makedirs(f"{root}/price_paid.parquet")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{root}/price_paid.parquet/part-0.parquet")
+    first = sales_stream.stream_ingest_sales(spark, root).count()
+    assert first == jobs.ingest_price_paid(spark, root).count() > 0
+    pq.write_table(table.slice(half), f"{root}/price_paid.parquet/part-1.parquet")
+    both = _rows(sales_stream.stream_ingest_sales(spark, root))
+    assert both == _rows(jobs.ingest_price_paid(spark, root))
+    assert len(both) > first
+    assert _rows(sales_stream.stream_ingest_sales(spark, root)) == both
+    totals = sales_stream.stream_region_month_totals(spark, root)
+    assert totals.agg(F.sum("n_sales")).first()[0] > 0
