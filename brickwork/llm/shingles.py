@@ -46,7 +46,7 @@ def shingle_hashes(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarra
     bounds = np.searchsorted(starts, first)
     n = np.diff(bounds)
     made = np.zeros(len(words), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(words))):
         made[: len(words) - k] = made[: len(words) - k] * np.uint64(_BASE) + words[k:]
     made = mixed(made)
     keep = np.ones(len(words), bool)
