@@ -4,15 +4,13 @@ An exact set-similarity join over lines. A line's tokens are its shingles of fiv
 lines order their tokens by rarity; two lines with a Jaccard similarity of at least 0.8 then
 share one of their first few tokens, so only those are shuffled. Tokens that one line alone
 has are dropped at once, and so are pairs that share too few of them. Whole sets are read
-again for the lines left and verified. Where very many lines share a token, each is compared
-with its earliest partners first and with more only until it matches, so a large group of
-near copies costs a few comparisons a line.
+again for the lines left and verified. Where many lines share a token, no pairs are made:
+their sets meet in tiles, and matrix products count what they have in common.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +26,9 @@ SIMILAR = 0.8
 LEAST_WORDS = 5
 # Token frequencies are counted by the top bits of the hash, so their table has a fixed size.
 FREQUENCY_BITS = 16
-TILE = 4_096
-# Earlier partners that a line gets from each token at first; a token with more is crowded.
-PARTNERS = 3
+TILE = 1_024
+# A token that more sets have is crowded.
+FEW = 16
 _BYTES = 1 << 18
 
 
@@ -184,55 +182,36 @@ def fitting(size: np.ndarray, place: np.ndarray, i: np.ndarray, j: np.ndarray |
     return close & (most >= SIMILAR / (1 + SIMILAR) * (size[i] + size[j]) - 1e-9)
 
 
-def candidates(members: DataFrame, skip: int, take: int) -> DataFrame:
-    """Pairs that may match: for each open set and token, some of its earlier partners.
+def candidates(members: DataFrame) -> DataFrame:
+    """Pairs of sets that may match, for tokens that few sets have.
 
-    Returns ``later``, ``earlier``, ``more`` (whether partners beyond ``skip`` + ``take`` are
-    left), ``common`` (tokens that gave this pair) and ``needed`` (prefix tokens that two
-    similar sets of these sizes share at least).
+    Returns ``later``, ``earlier``, ``common`` (tokens that gave this pair) and ``needed``
+    (prefix tokens that two similar sets of these sizes share at least).
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((8, 0), np.int64)
+        held = np.zeros((4, 0), np.int64)
         for batch in [*batches, None]:
             if batch is not None:
-                held = np.concatenate([held, np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])], axis=1)
-            cuts = np.flatnonzero((held[:3, 1:] != held[:3, :-1]).any(axis=0)) + 1
-            end = held.shape[1] if batch is None else cuts[-1] if len(cuts) else 0
-            _, low, high, own, whole, size, place, is_open = held[:, :end]
-            held = held[:, end:]
-            starts = np.append(0, cuts[cuts < end]) if end else np.zeros(0, np.int64)
-            sizes = np.diff(np.append(starts, end))
-            cell = np.repeat(np.arange(len(starts)), sizes)
-            few = np.repeat(sizes <= PARTNERS, sizes)
+                held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+            # The last token may go on in the next batch.
+            end = held.shape[1] if batch is None or not held.shape[1] else np.flatnonzero(held[0] != held[0, -1])[-1:].sum() + (held[0] != held[0, -1]).any()
+            (token, whole, size, place), held = held[:, :end], held[:, end:]
             later, earlier = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for step in range(1, min(PARTNERS, end)):
-                i = np.flatnonzero((cell[step:] == cell[:-step]) & few[step:])
+            for step in range(1, min(FEW, end)):
+                i = np.flatnonzero(token[step:] == token[:-step])
                 later.append(i + step)
                 earlier.append(i)
-            for a, n in zip(starts[sizes > PARTNERS], sizes[sizes > PARTNERS], strict=True):
-                for k in range(a + 1, a + n):
-                    if is_open[k]:
-                        i = np.arange(a, k)
-                        i = i[fitting(size, place, i, k) & ((low[k] == high[k]) | (own[i] != own[k]))][: skip + take + 1]
-                        later.append(np.full(len(i), k))
-                        earlier.append(i)
             j, i = np.concatenate(later), np.concatenate(earlier)
-            fit = fitting(size, place, i, j) & ((low[j] == high[j]) | (own[i] != own[j])) & (is_open[j] > 0)
+            fit = fitting(size, place, i, j)
             j, i = j[fit], i[fit]
-            order = np.lexsort((i, j))
-            j, i = j[order], i[order]
-            turn = np.arange(len(j)) - np.searchsorted(j, j)
-            pick = (turn >= skip) & (turn < skip + take)
-            more = np.isin(j[pick], j[turn >= skip + take])
-            j, i = j[pick], i[pick]
             overlap = np.ceil(SIMILAR / (1 + SIMILAR) * (size[i] + size[j]) - 1e-9)
             needed = np.maximum(1, overlap - np.ceil(SIMILAR * np.maximum(size[i], size[j]) - 1e-9) + 1).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(whole[j]), pa.array(whole[i]), pa.array(more), pa.array(needed)], ["later", "earlier", "more", "needed"])
+            yield pa.RecordBatch.from_arrays([pa.array(whole[j]), pa.array(whole[i]), pa.array(needed)], ["later", "earlier", "needed"])
 
-    dealt = dealt_pairs(members, "token", "whole", TILE, ("first",))
-    found = dealt.select("token", "low", "high", "own", "whole", "size", "place", "open").mapInArrow(pair, "later long, earlier long, more boolean, needed long")
-    return found.groupBy("later", "earlier").agg(F.max("more").alias("more"), F.count("*").alias("common"), F.max("needed").alias("needed"))
+    dealt = members.repartition("token").sortWithinPartitions("token", "first")
+    found = dealt.select("token", "whole", "size", "place").mapInArrow(pair, "later long, earlier long, needed long")
+    return found.groupBy("later", "earlier").agg(F.count("*").alias("common"), F.max("needed").alias("needed"))
 
 
 def matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -240,37 +219,69 @@ def matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     one, two = (sets.select(F.col("whole").alias(side), F.col("tokens").alias(f"{side}_tokens")) for side in ("later", "earlier"))
     common = F.size(F.array_intersect("later_tokens", "earlier_tokens"))
     enough = common >= SIMILAR / (1 + SIMILAR) * (F.size("later_tokens") + F.size("earlier_tokens")) - 1e-9
-    return stored(pairs.select("later", "earlier").join(one, "later").join(two, "earlier").where(enough).select(F.col("later").alias("whole")).distinct())
+    return pairs.select("later", "earlier").join(one, "later").join(two, "earlier").where(enough).select(F.col("later").alias("whole"))
+
+
+def later_matches(sets: list[np.ndarray], tiles: np.ndarray | None, width: int = 4_096) -> np.ndarray:
+    """Positions of the sets that an earlier one matches; only across ``tiles`` if given."""
+    sizes = np.array(list(map(len, sets)))
+    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)[n[column] > 1]
+    column = (np.cumsum(n > 1) - 1)[column[n[column] > 1]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, column.max(initial=-1) + 1, width):
+        own = (column >= start) & (column < start + width)
+        has = np.zeros((len(sets), width), np.float32)
+        has[row[own], column[own] - start] = 1
+        common += has @ has.T
+    match = common >= SIMILAR / (1 + SIMILAR) * (sizes[:, None] + sizes) - 1e-9
+    if tiles is not None:
+        match &= tiles[:, None] != tiles
+    return np.flatnonzero(np.tril(match, -1).any(axis=1))
+
+
+def crowded_matches(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``whole`` of the sets that an earlier one with the same crowded token matches."""
+    # Tokens with the same sets would only repeat the comparison.
+    alike = members.groupBy("token").agg(F.sum(F.xxhash64("whole").cast("decimal(38,0)")).alias("sets"), F.count("*").alias("rows"))
+    chosen = stored(alike.groupBy("sets", "rows").agg(F.min("token").alias("token")).select("token"))
+    placed = members.join(sized(chosen), "token").join(sets, "whole")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, held = None, []
+
+        def found() -> pa.RecordBatch:
+            names = []
+            if len(held) > 1:
+                tiles = np.array([own for own, _, _ in held]) if cell[1] != cell[2] else None
+                names = [held[k][1] for k in later_matches([t for _, _, t in held], tiles)]
+            return pa.RecordBatch.from_arrays([pa.array(names, pa.int64())], ["whole"])
+
+        for batch in batches:
+            keys = zip(*(batch.column(k).to_pylist() for k in range(5)), strict=True)
+            for (token, low, high, own, whole), tokens in zip(keys, batch.column(5), strict=True):
+                if cell != (token, low, high):
+                    yield found()
+                    cell, held = (token, low, high), []
+                held.append((own, whole, tokens.values.to_numpy()))
+        yield found()
+
+    dealt = dealt_pairs(placed, "token", "whole", TILE, ("first",))
+    return dealt.select("token", "low", "high", "own", "whole", "tokens").mapInArrow(compare, "whole long")
 
 
 def near_repeats(lines: DataFrame, firsts: DataFrame, docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     """``whole`` of the token sets that a similar set precedes."""
     members = written(shared_tokens(lines).join(firsts.select("whole", "first"), "whole"))
-    crowded = stored(members.where(F.col("n") > PARTNERS + 1))
+    crowded = members.where(F.col("n") > FEW)
     crowd = stored(crowded.select("whole").distinct())
-    # Sets without a crowded token have all their pairs here, with all tokens they share.
-    pairs = candidates(members.withColumn("open", F.lit(1)), 0, PARTNERS)
+    pairs = candidates(members.where(F.col("n") <= FEW))
+    # All tokens that a set without a crowded one shares have been counted.
     pairs = pairs.join(sized(crowd.select(F.col("whole").alias("later"), F.lit(True).alias("crowded"))), "later", "left")
-    pairs = stored(pairs.where("crowded OR common >= needed").select("later", "earlier", "common", "more"))
+    pairs = stored(pairs.where("crowded OR common >= needed").select("later", "earlier"))
     wanted = stored(pairs.select("later").union(pairs.select("earlier")).union(crowd).distinct().withColumnRenamed("later", "whole"))
     sets = written(read_sets(docs, firsts.join(wanted, "whole").select("whole", "first"), ranks))
-
-    def without(rows: DataFrame, done: DataFrame) -> DataFrame:
-        return rows.join(sized(done.withColumnRenamed("whole", "later")), "later", "left_anti")
-
-    # The partner with most tokens in common settles most sets.
-    found = [matching(pairs.groupBy("later").agg(F.max_by("earlier", F.struct("common", "earlier")).alias("earlier")), sets)]
-    pairs = stored(without(pairs, found[0]))
-    skip, take = PARTNERS, 16 * PARTNERS
-    while not pairs.isEmpty():
-        needed = stored(pairs.select("later").union(pairs.select("earlier")).distinct().withColumnRenamed("later", "whole"))
-        found.append(matching(pairs, sets.join(sized(needed), "whole")))
-        left = stored(without(pairs.where("more").select("later").distinct(), found[-1]).select(F.col("later").alias("whole"), F.lit(1).alias("open")))
-        if left.isEmpty():
-            break
-        pairs = stored(candidates(crowded.join(sized(left), "whole", "left").fillna(0, ["open"]), skip, take))
-        skip, take = skip + take, 16 * take
-    return reduce(DataFrame.unionAll, found).distinct()
+    return matching(pairs, sets).union(crowded_matches(crowded, sets)).distinct()
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:

@@ -106,13 +106,18 @@ def test_components_of_a_long_chain(spark):
     assert got == {**dict.fromkeys(range(1, 61), 1), 100: 100, 101: 100}
 
 
-def test_line_dedup_equals_all_pairs(spark):
+@pytest.mark.parametrize("tile", [line_dedup.TILE, 8])
+def test_line_dedup_equals_all_pairs(spark, monkeypatch, tile):
+    monkeypatch.setattr(line_dedup, "TILE", tile)
     rng = np.random.default_rng(2)
     line = lambda n: " ".join(f"w{x}" for x in rng.integers(0, 400, n))
     base = [line(n) for n in (5, 8, 30, 60, 60)]
     # Made-up near copies: one or a few words changed at either end.
     texts = [None, "", "\n".join(base)] + ["\n".join([line(20), "short one", b + " tail", "new " + b, b, b[: len(b) // 2]]) for b in base for _ in range(6)]
 
+    # Many near copies of one line, some of them too different.
+    texts += [base[3].replace(" w", f" v{k} w", k % 4 + 1) if k % 2 else " ".join([*base[4].split()[k % 12 :], f"end{k}"]) for k in range(50)]
+
     def tokens(x):
         w = x.lower().split()
         return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
