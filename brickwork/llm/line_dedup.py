@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickwork.llm.common import dealt_pairs, sized, stored, written
-from brickwork.llm.shingles import mixed, shingle_hashes
+from brickwork.llm.shingles import mixed, shingle_hashes, similar
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -222,19 +222,9 @@ def matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("later", "earlier").join(one, "later").join(two, "earlier").where(enough).select(F.col("later").alias("whole"))
 
 
-def later_matches(sets: list[np.ndarray], tiles: np.ndarray | None, width: int = 4_096) -> np.ndarray:
+def later_matches(sets: list[np.ndarray], tiles: np.ndarray | None) -> np.ndarray:
     """Positions of the sets that an earlier one matches; only across ``tiles`` if given."""
-    sizes = np.array(list(map(len, sets)))
-    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), sizes)[n[column] > 1]
-    column = (np.cumsum(n > 1) - 1)[column[n[column] > 1]]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, column.max(initial=-1) + 1, width):
-        own = (column >= start) & (column < start + width)
-        has = np.zeros((len(sets), width), np.float32)
-        has[row[own], column[own] - start] = 1
-        common += has @ has.T
-    match = common >= SIMILAR / (1 + SIMILAR) * (sizes[:, None] + sizes) - 1e-9
+    match = similar(sets, SIMILAR)
     if tiles is not None:
         match &= tiles[:, None] != tiles
     return np.flatnonzero(np.tril(match, -1).any(axis=1))

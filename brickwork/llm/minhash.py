@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickwork.llm.common import stored
+from brickwork.llm.common import dealt_pairs, sized, stored, written
 from brickwork.llm.components import smallest_reachable
-from brickwork.llm.shingles import parts, shingle_hashes
+from brickwork.llm.shingles import mixed, parts, shingle_hashes, similar
 
 SHINGLE = 5
 FUNCTIONS = 256
 BAND = 8
 SIMILAR = 0.8
+# Texts of one band that a task verifies together.
+TILE = 256
 _PIECE = 2_048
 
 
@@ -142,3 +144,81 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     return with_next(docs).select("doc_id", "text", "ahead").mapInArrow(
         compare, f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     )
+
+
+def near_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``class_id`` of every row of ``docs``: the smallest id among its near copies.
+
+    Fingerprints are cut into bands of eight functions. Different texts that agree in a band
+    meet in Spark, where their whole shingle sets are compared; those with a similarity of at
+    least 0.8 link, and linked texts form a class. A pair of exactly 0.8 meets with a
+    probability above 0.99. Equal texts always share a class, null counts as empty.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = np.arange(FUNCTIONS // BAND, dtype=np.uint64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                rows = batch.slice(at, 256)
+                bands = mixed(mixed(fingerprints(rows.column("text").to_pylist()).view("<u8")) + numbers).view(np.int64)
+                offsets = pa.array(np.arange(len(bands) + 1, dtype=np.int32) * bands.shape[1])
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_hash"), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))], ["doc_id", "text_hash", "bands"])
+
+    marked = written(texts.mapInArrow(cut, f"doc_id {kind}, text_hash long, bands array<long>"))
+    places = marked.select("text_hash", F.explode("bands").alias("band"))
+    met = places.groupBy("band").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).where("low <> high")
+    members = written(places.join(sized(stored(met.select("band"))), "band").distinct())
+    # Bands with the same texts would only repeat the comparison.
+    alike = members.groupBy("band").agg(F.sum(F.col("text_hash").cast("decimal(38,0)")).alias("texts"), F.count("*").alias("rows"))
+    chosen = stored(alike.groupBy("texts", "rows").agg(F.min("band").alias("band")).select("band"))
+    members = stored(members.join(sized(chosen), "band"))
+
+    firsts = marked.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
+    wanted = stored(members.select("text_hash").distinct().join(firsts, "text_hash"))
+    # One row of each text is read again.
+    read = texts.join(sized(wanted), "text_hash").where(F.col("doc_id").eqNullSafe(F.col("first"))).select("text_hash", "text").dropDuplicates(["text_hash"])
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                own = np.unique(np.concatenate([shingle_hashes([p], SHINGLE)[0] for p in parts(text.encode(), SHINGLE)]))
+                yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([own.view(np.int64)], pa.list_(pa.int64()))], ["text_hash", "shingles"])
+
+    sets = written(read.mapInArrow(shingled, "text_hash long, shingles array<long>"))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, held = None, []
+
+        def links() -> pa.RecordBatch:
+            a = b = np.zeros(0, np.int64)
+            if len(held) > 1:
+                match = np.tril(similar([s for _, s in held], SIMILAR), -1)
+                # Links between texts that others connect already are left out.
+                names = np.array([name for name, _ in held])
+                i, j = np.nonzero(match)
+                root = np.arange(len(held))
+                keep = []
+                for k, (x, y) in enumerate(zip(i.tolist(), j.tolist(), strict=True)):
+                    if root[x] != root[y]:
+                        root[root == root[x]] = root[y]
+                        keep.append(k)
+                a, b = names[i[keep]], names[j[keep]]
+            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+        for batch in batches:
+            keys = zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True)
+            for (band, low, high, name), shingles in zip(keys, batch.column(4), strict=True):
+                if cell != (band, low, high):
+                    yield links()
+                    cell, held = (band, low, high), []
+                held.append((name, shingles.values.to_numpy()))
+        yield links()
+
+    dealt = dealt_pairs(members.join(sets, "text_hash"), "band", "text_hash", TILE)
+    found = dealt.select("band", "low", "high", "text_hash", "shingles").mapInArrow(verify, "a long, b long")
+    reached = smallest_reachable(found).withColumnRenamed("node", "text_hash")
+    rooted = firsts.join(reached, "text_hash", "left").withColumn("root", F.coalesce("root", "text_hash"))
+    classes = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("class_id")), "root").select("text_hash", "class_id")
+    return marked.select("doc_id", "text_hash").join(classes, "text_hash").select("doc_id", "class_id")

@@ -77,3 +77,21 @@ def parts(text: bytes, size: int, limit: int = 1 << 22) -> Iterator[bytes]:
         yield text[at:end]
         at = back
     yield text[at:]
+
+
+def similar(sets: list[np.ndarray], least: float, width: int = 4_096) -> np.ndarray:
+    """Which of the sets have a Jaccard similarity of at least ``least``, as a matrix.
+
+    Products of membership matrices, ``width`` tokens at a time, count what sets share.
+    """
+    sizes = np.array(list(map(len, sets)))
+    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)[n[column] > 1]
+    column = (np.cumsum(n > 1) - 1)[column[n[column] > 1]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, column.max(initial=-1) + 1, width):
+        own = (column >= start) & (column < start + width)
+        has = np.zeros((len(sets), width), np.float32)
+        has[row[own], column[own] - start] = 1
+        common += has @ has.T
+    return common >= least / (1 + least) * (sizes[:, None] + sizes) - 1e-9

@@ -44,6 +44,16 @@ def test_fingerprints_estimate_similarity(spark):
     assert got[0].fingerprint == got[1].fingerprint
 
 
+def test_near_copies_equal_all_pairs(spark):
+    rng = np.random.default_rng(4)
+    base = [[f"w{x}" for x in rng.integers(0, 3000, 300)] for _ in range(6)]
+    # Made-up near copies with words lost at one end, whose similarity is clearly above 0.8 or below.
+    texts = [None, "", "a b"] + [" ".join(b[cut:]) for b in base for cut in (0, 0, 12, 24, 130)]
+    got = {r.doc_id: r.class_id for r in minhash.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    want = {0: 0, 1: 0, 2: 2} | {3 + 5 * b + k: 3 + 5 * b + (4 if k == 4 else 0) for b in range(6) for k in range(5)}
+    assert got == want
+
+
 def test_long_texts_are_cut_between_words():
     text = " ".join(f"w{i % 977}x{i}" for i in range(5000))
     whole = set(shingles.shingle_hashes([text.encode()], 5)[0].tolist())
