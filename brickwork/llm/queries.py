@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickwork.llm import chat, decontamination, language_id, line_dedup, minhash, packing, quality, simhash, surrogates, token_counts
-from brickwork.llm.common import held_out, read_table
+from brickwork.llm.common import held_out, read_table, sized, stored
 
 GOOD = 0.7
 LONG_DOCUMENT = 1024
@@ -46,8 +46,14 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """MinHash fingerprints of every document and its edited version, with their likeness."""
-    return minhash.compare_edited(read_table(spark, tables_dir, "documents"))
+    """MinHash fingerprints of every document and its edited version, with their likeness.
+
+    ``class_id`` is the smallest id among the document's near copies, itself included.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    copies = minhash.near_copies(docs).where("class_id <> doc_id").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    compared = minhash.compare_edited(docs).join(sized(stored(copies)), "doc_id", "left")
+    return compared.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
 def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
