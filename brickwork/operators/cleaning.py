@@ -113,11 +113,16 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     Change and delete records are not applied here (see ``streaming.sales_stream.current_sales``).
     Verbatim repeated rows stay repeated.
     """
+    return derive_sale_columns(standard_sales(raw))
+
+
+def standard_sales(raw: DataFrame) -> DataFrame:
+    """The typed register rows that pass every keep rule, with all their columns."""
     typed = typed_sales(raw)
     keep = F.lit(True)
     for _, rule in sales_rules(typed):
         keep = keep & rule
-    return derive_sale_columns(typed.where(keep))
+    return typed.where(keep)
 
 
 def sales_rule_counts(raw: DataFrame) -> DataFrame:

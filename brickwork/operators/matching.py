@@ -141,6 +141,37 @@ def nearest_certificate(
     return matched.unionByName(unmatched)
 
 
+def certificate_before_sale(sales: DataFrame, certs: DataFrame, max_gap: int = MAX_GAP_DAYS) -> DataFrame:
+    """Every sale row once, with the latest certificate of its address lodged by its date.
+
+    Certificates older than ``max_gap`` days don't count; the smallest ``lmk_key`` wins a
+    same-day tie. Each block of ``max_gap`` days also gets the last certificate of the block
+    before it, so one ordered pass per address and block finds every sale's certificate.
+    """
+    attributes = ("lmk_key", *CERTIFICATE_ATTRIBUTES)
+    address = ["postcode_nospace", "_num"]
+    days = (
+        numbered_certificates(certs)
+        .groupBy(*address, F.unix_date("lodgement_date").alias("_day"))
+        .agg(F.min(F.struct(*attributes)).alias("_cert"))
+        .withColumn("_block", F.floor(F.col("_day") / max_gap))
+    )
+    last = days.groupBy(*address, "_block").agg(F.max("_day").alias("_day"), F.max_by("_cert", "_day").alias("_cert"))
+    lodged = days.unionByName(last.withColumn("_block", F.col("_block") + 1)).withColumn("_sale", F.lit(False))
+    keyed = sales.select(
+        "transaction_id", "date_of_transfer", "postcode_nospace", sale_house_number(F.col("paon")).alias("_num"),
+        F.unix_date("date_of_transfer").alias("_day"), F.lit(True).alias("_sale"),
+    ).withColumn("_block", F.floor(F.col("_day") / max_gap))
+    order = Window.partitionBy(*address, "_block").orderBy("_day", "_sale").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.last(F.when(~F.col("_sale"), F.struct("_day", "_cert")), ignorenulls=True).over(order)
+    numbered = keyed.where(F.col("_num").isNotNull()).unionByName(lodged, allowMissingColumns=True)
+    found = numbered.withColumn("_found", latest).where("_sale")
+    found = found.withColumn("_found", F.when(F.col("_day") - F.col("_found._day") <= max_gap, F.col("_found")))
+    columns = [F.col("_found._cert.lmk_key").alias("lmk_key"), (F.col("_day") - F.col("_found._day")).cast("int").alias("days_before")]
+    found = found.select("transaction_id", "date_of_transfer", *columns, *[F.col(f"_found._cert.{a}").alias(a) for a in CERTIFICATE_ATTRIBUTES])
+    return found.unionByName(keyed.where(F.col("_num").isNull()).select("transaction_id", "date_of_transfer"), allowMissingColumns=True)
+
+
 def fuzzy_matches(
     enriched: DataFrame,
     certs: DataFrame,

@@ -6,6 +6,8 @@ rows are chosen whatever the partitioning, and recomputed tasks choose identical
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,20 @@ def sample_cap(df: DataFrame, n: int = 50_000, seed: int = SEED) -> DataFrame:
     """Exactly ``min(n, rows)`` rows, uniformly without replacement, chosen by row content.
 
     Every row gets a 64-bit hash of the seed and its content; the ``n`` smallest are kept
-    (ties broken by content). Spark plans this as a per-partition top-n followed by one
-    merge of at most ``n`` rows per partition, so the cost is bounded by ``n``.
+    (ties broken by content). Only rows below a bar that slightly more than ``n`` pass are
+    sorted, so no task gets more than that, however many partitions there are. The bar is
+    raised if too few pass.
     """
     cols = [F.col(c) for c in df.columns]
-    return df.orderBy(row_hash(seed, *cols), *cols).limit(n)
+    order = row_hash(seed, *cols)
+    share = (n + 6 * math.sqrt(n) + 10) / max(df.count(), 1)
+    passed = df
+    while share < 1:
+        passed = df.where(order < int(share * 2**64) - 2**63)
+        if passed.count() >= n:
+            break
+        passed, share = df, share * 2
+    return passed.orderBy(order, *cols).limit(n)
 
 
 def price_bounds(df: DataFrame, lower: float, upper: float, column: str = "price") -> tuple[float | None, float | None]:

@@ -8,16 +8,19 @@ profiles the feature table does not re-run cleaning and matching.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickwork.operators import matching, pressure, profiling, repeat_sales, sampling
+from brickwork.functions.text import postcode_key
+from brickwork.operators import cleaning, hedonic, matching, pressure, price_reports, profiling, repeat_sales, sampling
 from brickwork.operators.cleaning import CLEAN_SALES_COLUMNS
 from brickwork.plans import pipeline as P
 from brickwork.plans.workspace import Workspace
 from brickwork.sources import tables as T
 from brickwork.sources.indicators import DEFAULT_FIELDS
+from brickwork.sources.sinks import read_csv_report, write_csv_report
 
 log = logging.getLogger("brickwork")
 
@@ -156,6 +159,47 @@ def repeat_sales_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeat_sales.repeat_sales_index(P.enriched(_ws(spark, tables_dir)))
 
 
+def hedonic_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly price index per region, adjusted for the kinds of homes sold."""
+    return hedonic.hedonic_price_index(P.matched(_ws(spark, tables_dir)))
+
+
+def certificate_before_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale with the latest certificate lodged by its date, from the whole history."""
+    ws = _ws(spark, tables_dir)
+    sales = P.clean_sales(ws).join(P.postcode_lookup(ws).select("postcode_nospace"), "postcode_nospace")
+    return matching.certificate_before_sale(sales, cleaning.clean_certificates(ws.table(T.CERTIFICATES)))
+
+
+def district_affordability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median price over median household income per district and year, with change and rank."""
+    ws = _ws(spark, tables_dir)
+    sales = P.clean_sales(ws).select("postcode_nospace", "year", "price").join(P.postcode_lookup(ws).select("postcode_nospace", "laua"), "postcode_nospace")
+    incomes = P.district(ws).where("measure = 'median_household_income'").select("laua", "year", F.col("value").alias("median_household_income"))
+    return price_reports.affordability(sales, incomes)
+
+
+def price_revisions(spark: SparkSession, tables_dir: str, years: list[int] | None = None) -> DataFrame:
+    """How late registrations changed each region's yearly median price.
+
+    A year's first figures, from the files up to that year, are saved as a CSV report and
+    read back for the comparison. Fails if none of ``years`` has sales.
+    """
+    ws = _ws(spark, tables_dir)
+    sales = cleaning.standard_sales(ws.table(T.SALES)).select(
+        postcode_key(F.col("postcode")).alias("postcode_nospace"), F.year("date_of_transfer").alias("year"), "price", "file_year"
+    )
+    sales = sales.join(P.postcode_lookup(ws).select("postcode_nospace", "region_name"), "postcode_nospace")
+    if years is not None:
+        sales = sales.where(F.col("year").isin(years))
+        if sales.isEmpty():
+            raise ValueError(f"no sales in {years}")
+    first = price_reports.yearly_medians(sales.where("file_year <= year"))
+    report = write_csv_report(first, f"{ws.stage_dir}/first-prices-{uuid.uuid4().hex}.csv")
+    saved = read_csv_report(spark, report, "region_name string, year int, n long, median double")
+    return price_reports.revisions(saved, price_reports.yearly_medians(sales))
+
+
 def population_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regional population per square kilometre by year."""
     return P.density(_ws(spark, tables_dir))
