@@ -183,10 +183,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                own = np.unique(np.concatenate([shingle_hashes([p], SHINGLE)[0] for p in parts(text.encode(), SHINGLE)]))
-                yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([own.view(np.int64)], pa.list_(pa.int64()))], ["text_hash", "shingles"])
+                # Half a hash tells the shingles of two texts apart and takes half the room.
+                own = np.unique(np.concatenate([shingle_hashes([p], SHINGLE)[0] >> np.uint64(32) for p in parts(text.encode(), SHINGLE)]).astype(np.uint32))
+                yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([own.view(np.int32)], pa.list_(pa.int32()))], ["text_hash", "shingles"])
 
-    sets = written(read.mapInArrow(shingled, "text_hash long, shingles array<long>"))
+    sets = written(read.mapInArrow(shingled, "text_hash long, shingles array<int>"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, held = None, []
