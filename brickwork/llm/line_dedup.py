@@ -149,7 +149,7 @@ def shared_tokens(lines: DataFrame) -> DataFrame:
 def read_sets(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFrame:
     """``whole`` and ``tokens`` of the lines in ``wanted``, read from their texts.
 
-    A set comes once for each repeated row of its document.
+    A set comes once, however many rows repeat its document: it must not meet itself.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     by_text = stored(wanted.groupBy(F.col("first.doc_id").alias("in_doc"), F.col("first.text_hash").alias("in_text")).agg(F.collect_set(F.struct("first.line", "whole")).alias("lines")))
@@ -169,7 +169,7 @@ def read_sets(docs: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFram
                 sets = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)).astype(np.int32)), pa.array(tokens.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), sets], ["whole", "tokens"])
 
-    return texts.mapInArrow(read, "whole long, tokens array<long>")
+    return texts.mapInArrow(read, "whole long, tokens array<long>").dropDuplicates(["whole"])
 
 
 def fitting(size: np.ndarray, place: np.ndarray, i: np.ndarray, j: np.ndarray | int) -> np.ndarray:

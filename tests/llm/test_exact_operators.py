@@ -135,6 +135,15 @@ def test_line_dedup_equals_all_pairs(spark, monkeypatch, tile):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeats(docs_of(spark, texts)).collect()} == want
 
 
+@pytest.mark.parametrize("first", [0, None])
+def test_line_dedup_keeps_the_first_line_of_repeated_rows(spark, first):
+    # Made-up near copies of one line, the first of them in two equal rows.
+    texts = [" ".join([*(f"w{i}" for i in range(60)), f"end{k}"]) for k in range(line_dedup.FEW + 4)]
+    rows = [(first, texts[0])] * 2 + list(enumerate(texts))[1:]
+    got = line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in got) == [""] * (len(texts) - 1) + [texts[0]] * 2
+
+
 def test_surrogates_are_consistent_and_keep_the_format(spark):
     # All personal data here is made up for the test.
     texts = [
