@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +29,6 @@ _BITS = 16
 _MASKS = [(1 << _BITS * n) - 1 for n in range(ORDER + 1)]
 # Unseen characters share the lowest order's leftover mass evenly with this many others.
 ALPHABET = 1 << _BITS
-# N-grams rarer than this share of a language's characters are left out, which bounds a
-# model to 1 / MIN_SHARE n-grams however large the corpus is.
-MIN_SHARE = 5e-7
 WORKER_WORDS = 300_000
 UNKNOWN = "und"
 
@@ -125,19 +123,21 @@ def _merged(tables: list[tuple[np.ndarray, np.ndarray]], default: float) -> tupl
 
 
 def fit(docs: DataFrame) -> LanguageModels:
-    """Models of every non-null ``lang`` in ``docs``, from the counts of all its texts."""
-    counts = count_ngrams(docs.where("lang IS NOT NULL"))
-    totals = counts.groupBy("lang").agg((F.sum("n") * MIN_SHARE).alias("least"))
-    table = counts.join(F.broadcast(totals), "lang").where("n >= least").select("lang", "gram", "n").toPandas()
-    models = LanguageModels(sorted(table["lang"].unique()))
+    """Models of every non-null ``lang`` in ``docs``, from the counts of all its texts.
+
+    Every n-gram counts, also one seen once: discounts and the mass left to unseen n-grams
+    depend on the rare ones. A model's size is its language's number of distinct n-grams.
+    """
+    table = count_ngrams(docs.where("lang IS NOT NULL")).toArrow()
+    models = LanguageModels(sorted(pc.unique(table["lang"]).to_pylist()))
     if not models.languages:
         return models
     grams: list[list] = [[] for _ in range(ORDER)]
     contexts: list[list] = [[] for _ in range(ORDER)]
     own = []
     for lang in models.languages:
-        rows = table[table["lang"] == lang]
-        keys, n = rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy(float)
+        rows = table.filter(pc.equal(table["lang"], lang))
+        keys, n = rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy().astype(float)
         own.append((keys, n))
         for order in range(ORDER, 0, -1):
             keys, n, _ = _summed(keys, n)

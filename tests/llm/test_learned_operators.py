@@ -4,7 +4,7 @@ import hashlib
 
 import numpy as np
 
-from brickwork.llm import minhash, queries, shingles
+from brickwork.llm import language_id, minhash, queries, shingles
 from brickwork.llm.common import blocks
 
 
@@ -14,6 +14,13 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert len(rows) > 150 and np.mean([r.lang == r.lang_pred for r in rows]) > 0.98
 
 
+def test_language_models_keep_rare_ngrams_of_large_languages(spark):
+    docs = spark.createDataFrame([("aa", "common words " * 300_000), ("aa", "qxzj"), ("bb", "other")], "lang string, text string")
+    models = language_id.fit(docs)
+    rare = language_id.ngrams(["qxzj"])[0]
+    assert models.languages == ["aa", "bb"] and np.isin(rare, models.grams[-1][0]).all()
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").select("doc_id", "quality")
     rows = queries.score_quality(spark, f"{data_root}/sf0.1").where("held_out").join(labels, "doc_id").collect()
