@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickwork.llm import decontamination, line_dedup, packing, quality, simhash
@@ -39,10 +39,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies, keeps the document with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(sized(copies), "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near copies, keeps one row: that with the smallest id.
+
+    Rows without an id come last. Rows of one id are told apart by their text, so different
+    texts with the same id, or with none, all stay; of rows with equal id and text one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = stored(simhash.near_duplicates(docs.select(key.alias("doc_id"), "text")).select("doc_id", "component_id"))
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id.*").distinct())
+    repeated = stored(groups.where("doc_id = component_id").groupBy("doc_id.doc_id", "doc_id.text_hash").count().where("count > 1"))
+
+    def among(rows: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(rows["doc_id"]) & (F.xxhash64(docs["text"]) == rows["text_hash"])
+
+    kept = docs.join(sized(copies), among(copies), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    again = docs.join(sized(repeated), among(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(sized(repeated), among(repeated), "left_anti").unionByName(again)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from brickwork.llm import chat, decontamination, line_dedup, packing, simhash, surrogates, token_counts
 from brickwork.llm.components import smallest_reachable
 
@@ -91,6 +92,16 @@ def test_simhash_groups_equal_all_pairs(spark):
     assert bits[0] == bits[1] == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = np.random.default_rng(5)
+    a, b, c, d = (" ".join(f"w{x}" for x in rng.integers(0, 5000, 300)) for _ in range(4))
+    rows = [(5, a), (5, a), (5, b), (6, a), (None, a), (None, c), (None, c), (None, d), (7, d), (8, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for given, want in ((docs, [(5, a), (5, b), (None, c), (7, d), (8, None)]), (docs.where("doc_id > 5"), [(6, a), (7, d), (8, None)])):
+        got = corpus_pipeline.keep_one_of_each_group(spark, given, "").collect()
+        assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
 def test_bit_planes_agree_with_popcount():
     rng = np.random.default_rng(1)
     values = np.unique(rng.integers(0, 1 << 62, 5, dtype=np.uint64)[:, None] ^ (np.uint64(1) << rng.integers(0, 64, 60, dtype=np.uint64)))
