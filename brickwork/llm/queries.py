@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickwork.llm import chat, decontamination, language_id, line_dedup, minhash, packing, quality, simhash, surrogates, token_counts
+from brickwork.llm import chat, decontamination, language_id, line_dedup, minhash, packing, quality, simhash, surrogates, token_counts, toxicity, whitening
 from brickwork.llm.common import held_out, read_table, sized, stored
 
 GOOD = 0.7
+TOXIC = 0.5
 LONG_DOCUMENT = 1024
 
 
@@ -80,3 +81,19 @@ def replace_personal_data(spark: SparkSession, tables_dir: str, key: str = "corp
 def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one."""
     return line_dedup.remove_repeats(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_removed")
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document with its nearest examples; a fifth of the labels is held out."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    return toxicity.judge_documents(docs, labels.where(~apart)).select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence")
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding along the four whitened principal components.
+
+    A deviation beyond the range of a long is null.
+    """
+    white = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return white.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
