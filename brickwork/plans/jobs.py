@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickwork.functions.text import postcode_key
-from brickwork.operators import cleaning, hedonic, matching, pressure, price_reports, profiling, repeat_sales, sampling
+from brickwork.operators import cleaning, hedonic, matching, pressure, price_level, price_reports, profiling, repeat_sales, sampling
 from brickwork.operators.cleaning import CLEAN_SALES_COLUMNS
 from brickwork.plans import pipeline as P
 from brickwork.plans.workspace import Workspace
+from brickwork.session import ensure_workers_import
 from brickwork.sources import tables as T
 from brickwork.sources.indicators import DEFAULT_FIELDS
 from brickwork.sources.sinks import read_csv_report, write_csv_report
@@ -171,6 +172,14 @@ def certificate_before_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.certificate_before_sale(sales, cleaning.clean_certificates(ws.table(T.CERTIFICATES)))
 
 
+def local_price_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale with the number and mean log price of sales within 5 km in the year before it."""
+    ensure_workers_import(spark)
+    ws = _ws(spark, tables_dir)
+    places = P.postcode_lookup(ws).select("postcode_nospace", "lat", "long")
+    return price_level.local_price_level(P.clean_sales(ws).join(places, "postcode_nospace"))
+
+
 def district_affordability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median price over median household income per district and year, with change and rank."""
     ws = _ws(spark, tables_dir)

@@ -21,7 +21,7 @@ from brickwork.models import fit as M
 from brickwork.models import lasso
 from brickwork.models.encoding import FEATURE_SETS, TARGET, Encoding, fit_encoding
 from brickwork.models.treeshap import ensemble_shap, load_ensemble
-from brickwork.operators import prepare, sampling
+from brickwork.operators import comparables, prepare, sampling
 from brickwork.operators.quantiles import exact_quantiles, kth_smallest
 from brickwork.plans import pipeline as P
 from brickwork.plans.workspace import Workspace
@@ -599,6 +599,12 @@ def complete_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every valid request the five recent sales of its region and type closest in floor area."""
+    recent = comparables.recent_sales(P.matched(_m(spark, tables_dir).ws))
+    return comparables.comparable_sales(complete_requests(spark, tables_dir).where("valid"), recent)
+
+
 def _request_inputs(saved: M.SavedModel, requests: DataFrame) -> DataFrame:
     """Requests with every model input; numeric inputs a request lacks take the training mean."""
     out = requests

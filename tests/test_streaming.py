@@ -16,7 +16,7 @@ TABLES = ("price_paid", "postcode_directory", "region_codes")
 def _copy_tables(src, dst, parts=2):
     os.makedirs(dst, exist_ok=True)
     for name in TABLES:
-        shutil.copy(f"{src}/{name}.parquet", f"{dst}/{name}.parquet")
+        shutil.copyfile(f"{src}/{name}.parquet", f"{dst}/{name}.parquet")
     table = pq.read_table(f"{src}/price_paid.parquet")
     return table
 
