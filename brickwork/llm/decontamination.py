@@ -2,8 +2,9 @@
 
 Every benchmark item is a set of windows of consecutive words. Document words are hashed, each
 window position gets one hash, and a hash join with the benchmark's windows (broadcast while
-they are few) finds the hits, which are then compared word by word. One further hash that
-always matches brings every document through the same join, so texts are read once.
+they are few) finds the hits. Rows of that join hold a place and a hash, never the text; only
+documents with a hit are read again, to compare the words. One further hash that always
+matches brings every document through the same join.
 """
 
 from __future__ import annotations
@@ -58,23 +59,35 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Da
     count = windows.count()
     always = windows.sparkSession.range(1).select(F.lit(_ALWAYS).cast("long").alias("hash"), F.lit(0).alias("length"), F.lit("").alias("window"), F.lit(None).cast("array<string>").alias("items"))
 
-    split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("w"))
-    split = split.withColumn("h", F.transform("w", lambda w: F.xxhash64(w)))
+    split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("h"))
     # Hashes of all windows of the first length, then of the next, then the one for all.
     at = [_window_hashes(F.col("h"), n) for n in lengths]
-    placed = split.select("doc_id", "text_hash", "w", F.posexplode(F.concat(*at, F.array(F.lit(_ALWAYS).cast("long")))).alias("place", "hash"))
+    placed = split.select("doc_id", "text_hash", F.size("h").alias("n_words"), F.posexplode(F.concat(*at, F.array(F.lit(_ALWAYS).cast("long")))).alias("place", "hash"))
     start, before = F.lit(None).cast("int"), F.lit(0)
     for n in lengths:
         start = F.when(F.col("length") == n, F.col("place") - before).otherwise(start)
-        before = before + F.greatest(F.size("w") - n + 1, F.lit(0))
-    found = F.concat_ws(" ", *[F.when(F.col("length") > k, F.get("w", start + k)) for k in range(window)])
-    hits = placed.join(sized(windows.unionByName(always), count), "hash").where((F.col("length") == 0) & (F.col("place") == before) | (F.col("length") > 0) & (found == F.col("window")))
-    span = F.when(F.col("length") > 0, F.struct(start.alias("start"), F.col("length").alias("length")))
-    return (
-        hits.select("doc_id", "text_hash", F.size("w").alias("n_words"), span.alias("span"), "items")
-        .groupBy("doc_id", "text_hash", "n_words")
-        .agg(F.array_sort(F.collect_set("span")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+        before = before + F.greatest(F.col("n_words") - n + 1, F.lit(0))
+    hits = placed.join(sized(windows.unionByName(always), count), "hash").where((F.col("length") > 0) | (F.col("place") == before))
+    hit = F.when(F.col("length") > 0, F.struct(start.alias("start"), "length", "window", "items"))
+    found = stored(hits.select("doc_id", "text_hash", "n_words", hit.alias("hit")).groupBy("doc_id", "text_hash", "n_words").agg(F.collect_set("hit").alias("hits")))
+
+    # Hashes may agree by chance, so the words of the hit documents are compared.
+    likely = found.where(F.size("hits") > 0).select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_text"), "hits")
+    texts = docs.select("doc_id", "text").join(sized(likely, limit=200_000), F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("hit_text")))
+
+    def same(w: Column) -> Column:
+        return F.filter("hits", lambda h: F.array_join(F.slice(w, h["start"] + 1, h["length"]), " ") == h["window"])
+
+    # The one-element transform keeps the split from being repeated for each hit.
+    real = texts.select("hit_id", "hit_text", F.element_at(F.transform(F.array(words(F.col("text"))), same), 1).alias("real")).dropDuplicates(["hit_id", "hit_text"])
+    real = real.select(
+        "hit_id", "hit_text",
+        F.array_sort(F.array_distinct(F.transform("real", lambda h: F.struct(h["start"].alias("start"), h["length"].alias("length"))))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.transform("real", lambda h: h["items"])))).alias("items"),
     )
+    joined = found.join(sized(stored(real), limit=200_000), found["doc_id"].eqNullSafe(F.col("hit_id")) & (found["text_hash"] == F.col("hit_text")), "left")
+    nothing = {"spans": "array<struct<start:int,length:int>>", "items": "array<string>"}
+    return joined.select("doc_id", "text_hash", "n_words", *[F.coalesce(F.col(c), F.array().cast(kind)).alias(c) for c, kind in nothing.items()])
 
 
 def merged_spans(spans: Column) -> Column:
@@ -110,16 +123,16 @@ def remove_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, dro
     """
     hit = find_hits(docs, benchmark, window).where(F.size("spans") > 0)
     hit = stored(hit.select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_text"), merged_spans(F.col("spans")).alias("hit_spans"), (words_hit(F.col("spans")) >= drop_share * F.col("n_words")).alias("hit_all")))
-    joined = docs.join(sized(hit, limit=200_000), docs["doc_id"].eqNullSafe(F.col("hit_id")) & (F.xxhash64(docs["text"]) == F.col("hit_text")), "left")
+    joined = docs.join(sized(hit, limit=200_000), docs["doc_id"].eqNullSafe(hit["hit_id"]) & (F.xxhash64(docs["text"]) == hit["hit_text"]), "left")
     # One piece for each word with the gap behind it, after the gap before the first word.
     pieces = F.split(F.concat(F.lit(" "), docs["text"]), f"(?<={_GAP})(?={_LETTER})")
-    starts = F.concat(F.array(F.lit(-1)), F.transform("hit_spans", lambda s: s["end"]))
-    ends = F.concat(F.transform("hit_spans", lambda s: s["start"]), F.array(F.lit(1 << 30)))
+    starts = F.concat(F.array(F.lit(-1)), F.transform(hit["hit_spans"], lambda s: s["end"]))
+    ends = F.concat(F.transform(hit["hit_spans"], lambda s: s["start"]), F.array(F.lit(1 << 30)))
 
     def kept(pieces: Column) -> Column:
         return F.concat_ws("", F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(pieces, a + 2, b - a))))
 
     # The one-element transform keeps the split from being repeated for each span.
     cut = F.substring(F.element_at(F.transform(F.array(pieces), kept), 1), 2, 1 << 30)
-    text = F.when(F.col("hit_id").isNull() & F.col("hit_text").isNull(), docs["text"]).otherwise(cut)
-    return joined.where("hit_all IS NULL OR NOT hit_all").select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    text = F.when(hit["hit_id"].isNull() & hit["hit_text"].isNull(), docs["text"]).otherwise(cut)
+    return joined.where(hit["hit_all"].isNull() | ~hit["hit_all"]).select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])

@@ -36,9 +36,12 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str) -> Iterator[list[str]]:
-    """Lower-cased runs of letters, a bounded part of the text at a time."""
+    """Lower-cased runs of letters, a bounded part of the text at a time.
+
+    The pattern also finds fractions and raised digits; runs of nothing else are no words.
+    """
     for part in blocks(text):
-        yield _LETTERS.findall(part.lower())
+        yield [w for w in _LETTERS.findall(part.lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:

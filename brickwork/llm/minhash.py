@@ -8,6 +8,7 @@ smallest. The share of equal bytes, less chance hits, estimates the Jaccard simi
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -71,12 +72,20 @@ def with_next(docs: DataFrame) -> DataFrame:
 
     Rows come sorted by ``range``, ``ahead`` and id, so that a task meets each document's
     successor right after it. The bounds are quantiles of the ids, one for each partition;
-    the text is shuffled once.
+    the text is shuffled once, compressed, as ``packed``.
     """
     spark = docs.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions")) * 2
-    keyed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("key"))
-    ids = keyed.select("key")
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("key")
+    ids = docs.select(key)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = pa.array([zlib.compress((t or "").encode(), 1) for t in batch.column("text").to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "key", "tie")), packed], ["doc_id", "key", "tie", "packed"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    keyed = docs.select("doc_id", key, F.xxhash64("text").alias("tie"), "text").mapInArrow(pack, f"doc_id {kind}, key long, tie long, packed binary")
     bounds = sorted(set(ids.agg(F.percentile_approx("key", [i / n for i in range(1, n)] or [0.5], 10_000)).first()[0] or []))
     own = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col("key"))) if len(bounds) else F.lit(0)
     own = own if len(bounds) < 64 else _bucket(bounds)
@@ -84,8 +93,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     ahead = [(key, heads[i - 1][0]) for i, (_, key) in enumerate(heads)]
     first = F.broadcast(spark.createDataFrame(ahead, "key long, before int"))
     homes = F.filter(F.array(F.struct(own.alias("range"), F.lit(False).alias("ahead")), F.struct(F.col("before").alias("range"), F.lit(True).alias("ahead"))), lambda h: h["range"].isNotNull())
-    dealt = keyed.join(first, "key", "left").select("doc_id", "text", "key", F.explode(homes).alias("home")).select("doc_id", "text", "key", "home.*")
-    return dealt.repartition(n, "range").sortWithinPartitions("range", "ahead", "key", F.xxhash64("text"))
+    dealt = keyed.join(first, "key", "left").select("doc_id", "packed", "tie", "key", F.explode(homes).alias("home")).select("doc_id", "packed", "tie", "key", "home.*")
+    return dealt.repartition(n, "range").sortWithinPartitions("range", "ahead", "key", "tie")
 
 
 def _bucket(bounds: list[int]):
@@ -118,7 +127,7 @@ def compare_edited(docs: DataFrame) -> DataFrame:
             # In small runs, as a batch holds its texts three times.
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256).to_pydict()
-                texts = [t or "" for t in rows["text"]]
+                texts = [zlib.decompress(t).decode() for t in rows["packed"]]
                 own = fingerprints(texts)
                 pairs = []
                 for i, text in enumerate(texts):
@@ -141,11 +150,71 @@ def compare_edited(docs: DataFrame) -> DataFrame:
                 })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return with_next(docs).select("doc_id", "text", "ahead").mapInArrow(
+    return with_next(docs).select("doc_id", "packed", "ahead").mapInArrow(
         compare, f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     )
 
 
+def _meeting(marked: DataFrame) -> DataFrame:
+    """``band`` and ``text_hash`` of all texts that share a band with a different text.
+
+    Bands travel packed into arrays, one for each part of the hash space that a block of texts
+    touches, and leave out repeated texts, so that their shuffle stays small. A band is cut to
+    32 bits within its part; the few that then meet by chance are told apart by the comparison.
+    """
+    count = max(int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions")), 32)
+
+    def distinct(part: np.ndarray, band: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+        order = np.lexsort((text, band, part))
+        part, band, text = part[order], band[order], text[order]
+        fresh = np.ones(len(order), bool)
+        fresh[1:] = (part[1:] != part[:-1]) | (band[1:] != band[:-1]) | (text[1:] != text[:-1])
+        return part[fresh], band[fresh], text[fresh]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def packed() -> pa.RecordBatch:
+            bands = np.concatenate([b for b, _ in held]).view(np.uint64)
+            part, band, text = distinct((bands % np.uint64(count)).astype(np.int32), (bands // np.uint64(count)).astype(np.uint32), np.concatenate([t for _, t in held]))
+            edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+            runs = list(zip(edges[:-1], edges[1:], strict=True))
+            held.clear()
+            return pa.RecordBatch.from_pydict({"part": part[edges[:-1]], "bands": [band[a:b].tobytes() for a, b in runs], "texts": [text[a:b].tobytes() for a, b in runs]})
+
+        for batch in batches:
+            if batch.num_rows:
+                bands = batch.column("bands").flatten().to_numpy()
+                held.append((bands, np.repeat(batch.column("text_hash").to_numpy(), len(bands) // batch.num_rows)))
+            if sum(len(b) for b, _ in held) > 1 << 20:
+                yield packed()
+        if held:
+            yield packed()
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, held = None, []
+
+        def met() -> pa.RecordBatch:
+            band, text = (np.concatenate([np.frombuffer(h[k], t) for h in held]) for k, t in ((0, np.uint32), (1, np.int64)))
+            part, band, text = distinct(np.full(len(band), own, np.int64), band, text)
+            same = np.concatenate([[False], band[1:] == band[:-1], [False]])
+            several = same[1:] | same[:-1]
+            return pa.RecordBatch.from_pydict({"band": (part << 32 | band)[several], "text_hash": text[several]})
+
+        for batch in batches:
+            for part, bands, texts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if part != own and held:
+                    yield met()
+                    held = []
+                own = part
+                held.append((bands, texts))
+        if held:
+            yield met()
+
+    parts = marked.select("text_hash", "bands").mapInArrow(pack, "part int, bands binary, texts binary")
+    return parts.repartition("part").sortWithinPartitions("part").mapInArrow(meet, "band long, text_hash long")
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of every row of ``docs``: the smallest id among its near copies.
 
@@ -167,9 +236,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_hash"), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))], ["doc_id", "text_hash", "bands"])
 
     marked = written(texts.mapInArrow(cut, f"doc_id {kind}, text_hash long, bands array<long>"))
-    places = marked.select("text_hash", F.explode("bands").alias("band"))
-    met = places.groupBy("band").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).where("low <> high")
-    members = written(places.join(sized(stored(met.select("band"))), "band").distinct())
+    members = written(_meeting(marked))
     # Bands with the same texts would only repeat the comparison.
     alike = members.groupBy("band").agg(F.sum(F.col("text_hash").cast("decimal(38,0)")).alias("texts"), F.count("*").alias("rows"))
     chosen = stored(alike.groupBy("texts", "rows").agg(F.min("band").alias("band")).select("band"))

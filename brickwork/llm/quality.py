@@ -22,9 +22,8 @@ BLOCK = 12
 LAGS = 24
 EMBEDDING = 6
 FILTERS = 32
-# The network learns from at most this many labelled documents, of long ones from a stretch.
+# The network learns from at most this many labelled documents, with their whole texts.
 TRAINING_ROWS = 4_000
-TRAINING_CHARS = 6_000
 
 
 def blocks_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,12 +82,14 @@ def train(texts: list[bytes], good: np.ndarray, steps: int = 1_500, batch: int =
     net.out_bias[:] = np.log(share / (1 - share))
     names = list(vars(net))
     first, second = ({k: np.zeros_like(v) for k, v in vars(net).items()} for _ in range(2))
-    prepared = [blocks_of([t]) for t in texts]
+    # Repeats as counts take a quarter of the room.
+    prepared = [(data, np.rint(repeats * BLOCK).astype(np.uint8)) for data, repeats, _ in (blocks_of([t]) for t in texts)]
     step = 0
     while step < steps:
         order = rng.permutation(len(texts))
         for rows in (order[i : i + batch] for i in range(0, len(order), batch)):
             data, repeats = (np.concatenate([prepared[r][k] for r in rows]) for k in (0, 1))
+            repeats = repeats / np.float32(BLOCK)
             starts = np.cumsum([0, *(len(prepared[r][0]) for r in rows)])
             found = net.responses(data, repeats)
             best = np.stack([found[a : b - 2].argmax(axis=0) + a for a, b in zip(starts[:-1], starts[1:], strict=True)])
@@ -119,16 +120,13 @@ def train(texts: list[bytes], good: np.ndarray, steps: int = 1_500, batch: int =
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityNet:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) of documents in ``docs``.
 
-    Uses the ``rows`` labelled documents whose id hashes lowest, and a stretch of
-    ``TRAINING_CHARS`` characters of those that are longer. Rows without a label, id or text
-    teach nothing. Without any row the network is untrained and near its prior.
+    Uses the ``rows`` labelled documents whose id hashes lowest. Rows without a label, id or
+    text teach nothing. Without any row the network is untrained and near its prior.
     """
     chosen = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
-    span = F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0)) + 1
-    stretch = F.substring(F.col("text"), F.pmod(F.xxhash64("doc_id"), span).cast("int") + 1, F.lit(TRAINING_CHARS))
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text IS NOT NULL")
-    found = found.select("doc_id", "quality", stretch.alias("text")).toPandas().sort_values(["doc_id", "quality", "text"])
+    found = found.select("doc_id", "quality", "text").toPandas().sort_values(["doc_id", "quality", "text"])
     return train([t.encode() for t in found["text"]], found["quality"].to_numpy(np.float32))
 
 

@@ -63,6 +63,40 @@ def words(t):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").encode().lower().decode())
 
 
+def test_decontamination_equals_a_search_of_all_places(spark):
+    rng = np.random.default_rng(6)
+
+    def text(n):
+        return " ".join(rng.choice(["a", "B", "c1", "é"], n)) + rng.choice(["", ".", "\n"])
+
+    items = [(i, text(int(n))) for i, n in enumerate(rng.integers(0, 25, 60))]
+    texts = [text(int(n)) for n in rng.integers(0, 60, 150)] + [None, "", text(40_000)] + [items[k][1] + " x " + items[k + 1][1] for k in range(0, 60, 2)]
+    windows = {}
+    for name, item in items:
+        w = words(item)
+        for at in range(max(len(w) - 9, 1) if w else 0):
+            windows.setdefault(tuple(w[at : at + 10]), set()).add(str(name))
+    expected = {}
+    for i, t in enumerate(texts):
+        w, hit, names = words(t), set(), set()
+        for n in {len(k) for k in windows}:
+            for at in range(len(w) - n + 1):
+                if tuple(w[at : at + n]) in windows:
+                    hit.update(range(at, at + n))
+                    names |= windows[tuple(w[at : at + n])]
+        expected[i] = (len(w), len(hit), sorted(names))
+    found = decontamination.find_hits(docs_of(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    got = found.select("doc_id", "n_words", decontamination.words_hit("spans").alias("n"), "items").collect()
+    assert {r.doc_id: (r.n_words, r.n, r.items) for r in got} == expected
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["hit_id", "hit_all", "hit_spans", "n_words", "items"]
+    docs = spark.createDataFrame([(0, "one two three", *"vwxyz"), (1, "four", *"vwxyz")], ", ".join(["doc_id long", "text string", *(f"{n} string" for n in names)]))
+    kept = decontamination.remove_hits(docs, spark.createDataFrame([(0, "two")], "item_id long, text string"))
+    assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == {(0, "one three", *"vwxyz"), (1, "four", *"vwxyz")}
+
+
 def test_decontamination_finds_and_removes_windows(spark):
     texts = ["One two THREE four five six seven eight nine ten eleven", None, "", "x short item, y", "...short item short item?", "clean É text."]
     items = [(7, "two three four five six seven eight nine ten eleven"), (10, "Short item"), (9, "short"), (8, None), (None, "clean")]

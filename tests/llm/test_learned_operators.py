@@ -21,6 +21,14 @@ def test_language_models_keep_rare_ngrams_of_large_languages(spark):
     assert models.languages == ["aa", "bb"] and np.isin(rare, models.grams[-1][0]).all()
 
 
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([("aa", "some words"), ("bb", "andere")], "lang string, text string")
+    texts = ["½ ²", "12 Ⅳ!", None, "", "words ²"]
+    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in language_id.identify(asked, language_id.fit(docs)).collect()}
+    assert [got[i] for i in range(4)] == ["und"] * 4 and got[4] == "aa"
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").select("doc_id", "quality")
     rows = queries.score_quality(spark, f"{data_root}/sf0.1").where("held_out").join(labels, "doc_id").collect()
