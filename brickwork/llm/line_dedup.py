@@ -298,14 +298,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     they are. An empty table stays empty.
     """
     found = stored(find_repeats(docs).select(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text"), "repeats"))
-    same = docs["doc_id"].eqNullSafe(F.col("in_doc")) & (F.xxhash64(docs["text"]) == F.col("in_text"))
+    same = docs["doc_id"].eqNullSafe(found["in_doc"]) & (F.xxhash64(docs["text"]) == found["in_text"])
     joined = docs.join(sized(found, limit=500_000), same, "left")
     kept = F.element_at(
         F.transform(
             F.array(F.split(docs["text"], "\n")),
-            lambda lines: F.concat_ws("\n", F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeats")), lambda i: F.get(lines, i))),
+            lambda lines: F.concat_ws("\n", F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found["repeats"]), lambda i: F.get(lines, i))),
         ),
         1,
     )
-    text = F.when(F.col("repeats").isNull(), docs["text"]).otherwise(kept)
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns], F.coalesce(F.size("repeats"), F.lit(0)).alias("n_removed"))
+    text = F.when(found["repeats"].isNull(), docs["text"]).otherwise(kept)
+    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns], F.coalesce(F.size(found["repeats"]), F.lit(0)).alias("n_removed"))

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from brickwork.llm import chat, decontamination, line_dedup, packing, simhash, surrogates, token_counts
@@ -211,3 +212,22 @@ def test_every_speaker_is_the_assistant_once(spark):
     ann = next(r for r in rows if r.speaker == "Ann")
     assert ann.text.startswith("<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>assistant\nhi<|im_end|>\n<|im_start|>user name=Bob\nho < |im_end|>")
     assert [ann.text[s.start : s.end] for s in ann.learned] == ["hi<|im_end|>\n", "<|im_end|>\n"]
+
+
+def test_pipeline_keeps_clean_documents_whatever_their_columns(spark, data_root, scratch, tokenizers):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    made = docs.select("*", *[F.lit("kept").alias(c) for c in ("score", "repeats", "n_removed", "hit_all")])
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    made.write.parquet(f"{scratch}/documents.parquet")
+    left = made
+    for k, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        before = left.count()
+        stage(spark, left, scratch).write.parquet(f"{scratch}/{k}")
+        left = spark.read.parquet(f"{scratch}/{k}")
+        assert left.columns == made.columns and left.where("score <> 'kept' OR repeats <> 'kept'").count() == 0
+        assert 0.5 * before < left.count() <= before
+    spark.read.parquet(f"{scratch}/documents.parquet").limit(0).write.mode("overwrite").parquet(f"{scratch}/none/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{scratch}/{name}.parquet").write.parquet(f"{scratch}/none/{name}.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
