@@ -8,6 +8,7 @@ Parquet, so a lost executor or a failed stage costs no earlier work.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +26,23 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType))
 
 
+def _apart(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` applied to ``docs``, whose other columns can't clash with those it adds."""
+    others = {c: f"other_{k}" for k, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    done = step(docs.withColumnsRenamed(others))
+    return done.select(*[F.col(others.get(c, c)).alias(c) for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality network rejects."""
     labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
     net = quality.fit(docs, labels)
-    return quality.score(docs, net).where(F.col("score") >= GOOD).select(*docs.columns)
+    return _apart(docs, lambda rows: quality.score(rows, net).where(F.col("score") >= GOOD))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes lines that repeat earlier ones, and documents of which nothing else is left."""
-    kept = line_dedup.remove_repeats(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
-    return _measured(kept.select(*docs.columns))
+    return _measured(_apart(docs, lambda rows: line_dedup.remove_repeats(rows).where((F.col("n_removed") == 0) | (F.trim("text") != ""))))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -61,7 +68,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes passages of benchmark items, and documents that consist of nothing else."""
-    return _measured(decontamination.remove_hits(docs, read_table(spark, tables_dir, "benchmark")))
+    benchmark = read_table(spark, tables_dir, "benchmark")
+    return _measured(_apart(docs, lambda rows: decontamination.remove_hits(rows, benchmark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
