@@ -73,7 +73,7 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Da
 
     # Hashes may agree by chance, so the words of the hit documents are compared.
     likely = found.where(F.size("hits") > 0).select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_text"), "hits")
-    texts = docs.select("doc_id", "text").join(sized(likely, limit=200_000), F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("hit_text")))
+    texts = docs.select("doc_id", "text").join(sized(likely, limit=50_000), F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("hit_text")))
 
     def same(w: Column) -> Column:
         return F.filter("hits", lambda h: F.array_join(F.slice(w, h["start"] + 1, h["length"]), " ") == h["window"])
