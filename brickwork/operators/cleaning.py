@@ -8,7 +8,7 @@ flats, verbatim copies) is reduced before the shuffle rather than sorted in one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from brickwork.functions.dates import parse_iso_date
@@ -107,36 +107,29 @@ def derive_sale_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, counted: Observation | None = None) -> DataFrame:
     """Standard, added sales with a valid type, price in range, ISO date and postcode.
 
     Change and delete records are not applied here (see ``streaming.sales_stream.current_sales``).
     Verbatim repeated rows stay repeated.
     """
-    return derive_sale_columns(standard_sales(raw))
+    return derive_sale_columns(standard_sales(raw, counted))
 
 
-def standard_sales(raw: DataFrame) -> DataFrame:
-    """The typed register rows that pass every keep rule, with all their columns."""
-    typed = typed_sales(raw)
-    keep = F.lit(True)
-    for _, rule in sales_rules(typed):
-        keep = keep & rule
-    return typed.where(keep)
-
+def standard_sales(raw: DataFrame, counted: Observation | None = None) -> DataFrame:
+    """The typed register rows that pass every keep rule, with all their columns.
 
-def sales_rule_counts(raw: DataFrame) -> DataFrame:
-    """Rows removed by each keep rule, applied in order, in one aggregate: ``rule, removed``."""
+    ``counted`` receives the number of rows, and of those that each rule removes, from the
+    first action on the result.
+    """
     typed = typed_sales(raw)
-    aggs = [F.count(F.lit(1)).alias("raw")]
-    passed = F.lit(True)
+    keep, removed = F.lit(True), []
     for name, rule in sales_rules(typed):
-        aggs.append(F.count_if(passed & ~rule).alias(name))
-        passed = passed & rule
-    aggs.append(F.count_if(passed).alias("kept"))
-    row = typed.agg(*aggs)
-    names = ["raw"] + [n for n, _ in sales_rules(typed)] + ["kept"]
-    return row.unpivot([], names, "rule", "rows")
+        removed.append(F.count_if(keep & ~rule).alias(name))
+        keep = keep & rule
+    if counted is not None:
+        typed = typed.observe(counted, F.count(F.lit(1)).alias("rows"), *removed)
+    return typed.where(keep)
 
 
 # Certificate columns renamed to the feature names used downstream.

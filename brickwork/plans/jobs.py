@@ -7,7 +7,6 @@ profiles the feature table does not re-run cleaning and matching.
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,6 @@ from brickwork.sources import tables as T
 from brickwork.sources.indicators import DEFAULT_FIELDS
 from brickwork.sources.sinks import read_csv_report, write_csv_report
 
-log = logging.getLogger("brickwork")
-
 START_YEAR = 2015
 
 
@@ -85,11 +82,7 @@ def load_region_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean sales with region, macro series, regional panels, census and derived features."""
-    ws = _ws(spark, tables_dir)
-    out = P.enriched(ws)
-    if log.isEnabledFor(logging.INFO):
-        log.info("enriched sales: %s", P.enrichment_report(out))
-    return out
+    return P.enriched(_ws(spark, tables_dir))
 
 
 def certificate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,12 +92,7 @@ def certificate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_certificates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every enriched sale with its nearest-dated certificate of the same address, if any."""
-    ws = _ws(spark, tables_dir)
-    out = P.matched(ws)
-    if log.isEnabledFor(logging.INFO):
-        row = out.agg(F.count(F.lit(1)).alias("rows"), F.count("lmk_key").alias("matched")).first()
-        log.info("certificate match: %d of %d rows", row.matched, row.rows)
-    return out
+    return P.matched(_ws(spark, tables_dir))
 
 
 def match_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:

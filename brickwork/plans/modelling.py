@@ -533,13 +533,12 @@ def representative_explanations(spark: SparkSession, tables_dir: str) -> DataFra
     )
     if chosen is None:
         return spark.createDataFrame([], "position bigint, transaction_id string, feature string, value double, attribution double, base_value double")
-    # Repeated test rows of one transaction give identical attributions; one representative each.
-    one = attr.groupBy("key", "feature").agg(
+    # Five sales at most. Repeated test rows of one transaction give identical attributions; one
+    # representative each.
+    own = attr.join(F.broadcast(chosen), F.col("key") == F.col("transaction_id"))
+    return own.groupBy("position", "transaction_id", "feature").agg(
         F.first("value").alias("value"), F.first("attribution").alias("attribution"), F.first("base_value").alias("base_value")
     )
-    return one.join(F.broadcast(chosen), one.key == chosen.transaction_id).select(
-        "position", "transaction_id", "feature", "value", "attribution", "base_value"
-    )
 
 
 def attribution_dependence(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from brickwork.operators import cleaning, enrich, indicators, matching
@@ -25,12 +25,8 @@ FEATURE_COLUMNS = MATCHED_COLUMNS + (
 
 
 def clean_sales(ws: Workspace) -> DataFrame:
-    def build():
-        counts = cleaning.sales_rule_counts(ws.table(T.SALES)).collect()
-        log.info("sales cleaning: %s", {r.rule: r.rows for r in counts})
-        return cleaning.clean_sales(ws.table(T.SALES))
-
-    return ws.stage("clean_sales", build, ["year"], cleaning.CLEAN_SALES_COLUMNS)
+    counted = Observation()
+    return ws.stage("clean_sales", lambda: cleaning.clean_sales(ws.table(T.SALES), counted), ["year"], cleaning.CLEAN_SALES_COLUMNS, counted)
 
 
 def certificates(ws: Workspace) -> DataFrame:
@@ -72,36 +68,36 @@ def region_defaults_doc(ws: Workspace) -> DataFrame:
 
 
 def enriched(ws: Workspace) -> DataFrame:
+    counted = Observation()
+
     def build():
         out = enrich.enrich_sales(
             clean_sales(ws), postcode_lookup(ws), dated_series(ws), period_series(ws), region_panels(ws), census(ws)
         )
-        return out
+        return out.observe(counted, F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"null {c}") for c in out.columns])
 
-    df = ws.stage("enriched", build, ["year"], enrich.ENRICHED_COLUMNS)
-    return df
+    return ws.stage("enriched", build, ["year"], enrich.ENRICHED_COLUMNS, counted)
 
 
-def enrichment_report(df: DataFrame) -> dict:
-    """Row count and null share per column of an enriched table, from one aggregate."""
-    n = F.count(F.lit(1)).alias("_rows")
-    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]
-    row = df.agg(n, *nulls).first().asDict()
-    rows = row.pop("_rows")
-    return {"rows": rows, "null_pct": {c: (100.0 * v / rows if rows else None) for c, v in row.items() if v}}
+def candidates(ws: Workspace) -> DataFrame:
+    counted = Observation()
 
+    def build():
+        sales = enriched(ws)
+        log.info("sales with a house number: %d", matching.eligible_sales(sales).count())
+        return matching.candidate_pairs(sales, certificates(ws)).observe(counted, F.count(F.lit(1)).alias("pairs"))
 
-def candidates(ws: Workspace) -> DataFrame:
-    return matching.candidate_pairs(enriched(ws), certificates(ws))
+    return ws.stage("candidates", build, counted=counted)
 
 
 def matched(ws: Workspace) -> DataFrame:
-    return ws.stage(
-        "matched",
-        lambda: matching.nearest_certificate(enriched(ws), certificates(ws)),
-        ["year"],
-        MATCHED_COLUMNS,
-    )
+    counted = Observation()
+
+    def build():
+        out = matching.nearest_certificate(enriched(ws), certificates(ws))
+        return out.observe(counted, F.count(F.lit(1)).alias("rows"), F.count("lmk_key").alias("matched"))
+
+    return ws.stage("matched", build, ["year"], MATCHED_COLUMNS, counted)
 
 
 def density(ws: Workspace) -> DataFrame:

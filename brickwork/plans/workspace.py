@@ -10,9 +10,10 @@ of the inputs, so changed inputs get fresh stages; ``overwrite=True`` rebuilds.
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from brickwork.session import fingerprint, path_exists, work_dir
 from brickwork.sources import tables as T
@@ -29,6 +30,15 @@ STAGE_TABLES = (
 )
 
 
+log = logging.getLogger("brickwork")
+
+
+def counts_with_shares(counts: dict[str, int]) -> str:
+    """Counts as text, each with its share of the first; zeros are left out."""
+    total = next(iter(counts.values()), 0)
+    return ", ".join(f"{name} {n} ({n / total:.2%})" if total else f"{name} {n}" for i, (name, n) in enumerate(counts.items()) if n or not i)
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, tables_dir: str, overwrite: bool = False, stage_dir: str | None = None):
         self.spark = spark
@@ -59,9 +69,13 @@ class Workspace:
         build: Callable[[], DataFrame],
         partition_by: list[str] | None = None,
         columns: tuple[str, ...] | list[str] | None = None,
+        counted: Observation | None = None,
     ) -> DataFrame:
         """The named stage, written from ``build()`` on first use.
 
+        ``counted`` observes the rows as they are written; its counts are logged, each with its
+        share of the first.
+
         Partition columns move to the end of a Parquet schema, so partitioned stages
         pass ``columns`` to restore their order.
         """
@@ -70,5 +84,7 @@ class Workspace:
         if rebuild or not self.has(name):
             write_parquet(build(), path, partition_by=partition_by, overwrite=True)
             self._built.add(name)
+            if counted is not None:
+                log.info("%s: %s", name, counts_with_shares(counted.get))
         out = self.spark.read.parquet(path)
         return out.select(*columns) if columns else out
