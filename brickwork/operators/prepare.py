@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from brickwork.operators.joins import bounded_broadcast
 from brickwork.operators.profiling import numeric_columns
+from brickwork.operators.quantiles import grouped_medians
 
 # Slowly published indicators carried forward within a region.
 FILL_FORWARD = ("median_household_income", "unemployment_rate", "gva_total_millions", "net_additions")
@@ -60,7 +61,7 @@ def impute_group_median(
     """
     cols = [c for c in numeric_columns(df, exclude=()) if c not in exclude]
     source = medians_from if medians_from is not None else df
-    medians = source.groupBy(*[F.col(g).alias(f"_g_{g}") for g in groups]).agg(*[F.median(c).alias(f"_m_{c}") for c in cols])
+    medians = grouped_medians(source, list(groups), cols).select(*[F.col(g).alias(f"_g_{g}") for g in groups], *[F.col(c).alias(f"_m_{c}") for c in cols])
     medians = bounded_broadcast(medians)
     joined = df.join(medians, [df[g].eqNullSafe(medians[f"_g_{g}"]) for g in groups], "left")
     types = {f.name: f.dataType for f in df.schema.fields}

@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
+# Bins per group and pass when medians of many groups are narrowed down at once.
+BINS = 4_096
 MAX_BRACKET = 50_000
 MAX_ROUNDS = 8
 # Columns with at most this many distinct values (estimated) use Spark's ``percentile``.
@@ -174,3 +176,49 @@ def exact_quantiles(
 def kth_smallest(df: DataFrame, column: str, k: int, **kwargs) -> float | None:
     """The k-th smallest non-null value (1-based), or None when there are fewer than k."""
     return order_statistics(df, [column], {column: [k - 1]}, **kwargs).get((column, k - 1))
+
+
+def _narrowed_medians(values: DataFrame, bins: int) -> DataFrame:
+    """``key``, ``column`` and ``median`` of the non-null numbers ``value`` by key and column.
+
+    Every pass counts a group's values in equal bins between the smallest and largest that are
+    left, and keeps the bin with the wanted rank, until that holds one value. A group's state is
+    its bins, however many rows or distinct values it has.
+    """
+    sizes = values.groupBy("key", "column").agg(F.count("value").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+    ranks = F.array_distinct(F.array(F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)))
+    left = sizes.select("key", "column", "low", "high", F.explode(ranks).alias("rank")).withColumn("place", F.col("rank")).checkpoint()
+    found = left.where("low = high")
+    while True:
+        left = left.where("low < high")
+        if left.isEmpty():
+            return found.groupBy("key", "column").agg(F.avg("low").alias("median"))
+        inside = values.join(left, ["key", "column"]).where(F.col("value").between(F.col("low"), F.col("high")))
+        # Halves keep the difference of very large numbers finite.
+        share = (F.col("value") / 2 - F.col("low") / 2) / (F.col("high") / 2 - F.col("low") / 2)
+        counts = inside.groupBy("key", "column", "rank", "place", F.least(F.floor(share * bins), F.lit(bins - 1)).alias("bin")).agg(
+            F.count("value").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
+        )
+        upto = F.sum("n").over(Window.partitionBy("key", "column", "rank").orderBy("bin"))
+        # ``place`` is the rank among the values of the bin.
+        passed = counts.withColumn("place", F.col("place") - upto + F.col("n")).where((F.col("place") >= 0) & (F.col("place") < F.col("n")))
+        left = passed.select("key", "column", "low", "high", "rank", "place").checkpoint()
+        found = found.unionByName(left.where("low = high"))
+
+
+def grouped_medians(df: DataFrame, groups: list[str], columns: list[str], distinct_limit: int = DISTINCT_LIMIT, bins: int = BINS) -> DataFrame:
+    """``groups`` and the exact median of each of ``columns``, nulls ignored; null groups are one.
+
+    Columns with few distinct values go to ``percentile``, whose state is small then; the
+    others are narrowed down with bounded state.
+    """
+    estimates = df.agg(*[F.approx_count_distinct(c).alias(str(k)) for k, c in enumerate(columns)]).first()
+    many = [c for k, c in enumerate(columns) if estimates[k] > distinct_limit]
+    few = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), *[F.median(c).alias(c) for c in columns if c not in many])
+    if many:
+        pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in many])
+        values = df.select(F.struct(*groups).alias("key"), F.explode(pairs).alias("pair")).select("key", "pair.*").where("value IS NOT NULL")
+        medians = _narrowed_medians(values, bins)
+        wide = medians.groupBy("key").agg(*[F.max(F.when(F.col("column") == c, F.col("median"))).alias(c) for c in many])
+        few = few.withColumn("key", F.struct(*groups)).join(wide, "key", "left")
+    return few.select(*groups, *columns)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickwork.functions.text import postcode_key
-from brickwork.operators import cleaning, hedonic, matching, pressure, price_level, price_reports, profiling, repeat_sales, sampling
+from brickwork.models.encoding import feature_columns
+from brickwork.operators import cleaning, drift, hedonic, matching, pressure, price_level, price_reports, profiling, repeat_sales, sampling
 from brickwork.operators.cleaning import CLEAN_SALES_COLUMNS
 from brickwork.plans import pipeline as P
 from brickwork.plans.workspace import Workspace
@@ -322,6 +323,17 @@ def vif(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.vif_table(df, cols)
 
 
+def feature_drift(
+    spark: SparkSession, tables_dir: str, baseline: tuple[int, ...] = tuple(range(2015, 2023)), recent: tuple[int, ...] = (2023, 2024)
+) -> DataFrame:
+    """Which model features look different in recent sales than in those the model learned from."""
+    ws = _ws(spark, tables_dir)
+    P.features(ws)
+    rows = T.read_years(spark, ws.path("features"), [*baseline, *recent])
+    categorical, numeric = feature_columns(rows, "C")
+    return drift.feature_drift(rows.withColumn("recent", F.col("year").isin(*recent)), [c for c in numeric if c != "year"], categorical)
+
+
 def district_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Housing pressure index and median price per district, region and year."""
     return pressure.district_pressure(features(spark, tables_dir))

@@ -21,7 +21,7 @@ from brickwork.models import fit as M
 from brickwork.models import lasso
 from brickwork.models.encoding import FEATURE_SETS, TARGET, Encoding, fit_encoding
 from brickwork.models.treeshap import ensemble_shap, load_ensemble
-from brickwork.operators import comparables, prepare, sampling
+from brickwork.operators import comparables, prepare, ratios, sampling
 from brickwork.operators.quantiles import exact_quantiles, kth_smallest
 from brickwork.plans import pipeline as P
 from brickwork.plans.workspace import Workspace
@@ -667,3 +667,10 @@ def revalue_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "transaction_id", "price", predicted.alias("predicted_price"), F.try_divide(F.col("price"), predicted).alias("ratio")
     )
+
+
+def valuation_ratio_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How evenly the boosted-tree model values test sales across regions and property types."""
+    m = _m(spark, tables_dir)
+    columns = ("region_name", "property_type", "price", "predicted_price")
+    return ratios.ratio_study(m.ws.stage("valued_test_sales", lambda: m.predictions("boosted_trees", "C").select(*columns)))

@@ -78,7 +78,3 @@ def write_csv_report(df: DataFrame, path: str) -> str:
 def read_csv_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A saved report, with the types of ``schema``."""
     return spark.read.option("header", True).schema(schema).csv(path)
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
