@@ -205,6 +205,33 @@ def test_surrogates_are_consistent_and_keep_the_format(spark):
     assert [r.text for r in got[2:]] == texts[2:] and [r.n_replaced for r in got] == [6, 3, 0, 0, 0]
 
 
+def test_each_name_has_one_surrogate_of_its_own(spark):
+    # Names and addresses are made up.
+    rng = np.random.default_rng(12)
+    names = sorted({"".join(rng.choice(list("bdfgklmnprst"), 4)).capitalize() + "ov" for _ in range(3_000)})
+    texts = [f"Mr {n} met Mrs {n}. Dear Anna {n}, MR {n.upper()}!" for n in names]
+    texts += [f"{a}@{b}.com" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"]
+    docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, attempts string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    used = set()
+    for i, name in enumerate(names):
+        one, two, three, four = re.fullmatch(r"Mr (\w+) met Mrs (\w+)\. Dear \w+ (\w+), MR (\w+)!", got[i].text).groups()
+        assert one == two == three and four in (one.upper(), name.upper()) and got[i].attempts == "kept"
+        used.add(one)
+    assert len(used) == len(names) and not used & set(names)
+    mails = {got[i].text for i in range(len(names), len(texts))}
+    assert len(mails) == 676 and not mails & set(texts)
+
+
+def test_scripts_and_formats_stay(spark):
+    # Made-up people and numbers.
+    texts = ["κ Παπαδόπουλος", "my name is Ann Lee, not Dear Sir", "+44 20 7946 0958", "06 12 34 56 78", "123-45-6789", "DE89 3704 0044 0532 0130 00", "on 01-02-2020 or 2020-01-02"]
+    got = [r.text for r in surrogates.replace_personal_data(docs_of(spark, texts), "key").orderBy("doc_id").collect()]
+    assert re.fullmatch(r"κ [Α-Ωα-ώς]+", got[0]) and re.fullmatch(r"my name is [A-Z][a-z]+ [A-Z][a-z]+, not Dear Sir", got[1]) and "Lee" not in got[1]
+    shapes = [r"\+44 \d\d \d{4} \d{4}", r"\d\d( \d\d){4}", r"\d{3}-\d\d-\d{4}", r"DE\d\d( \d{4}){4} \d\d"]
+    assert all(re.fullmatch(shape, text) and text != old for shape, text, old in zip(shapes, got[2:], texts[2:])) and got[6] == texts[6]
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 1, "Ann", "hi"), (1, 2, "Bob", "ho <|im_end|>"), (1, 2, "Bob", "ho <|im_end|>"), (1, 3, "Ann", None), (2, None, None, "x"), (3, 0, "system", "alone")]
     rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
