@@ -29,6 +29,8 @@ FREQUENCY_BITS = 16
 TILE = 1_024
 # A token that more sets have is crowded.
 FEW = 16
+# So many token sets are remembered by each task that reads lines.
+REMEMBERED = 1 << 16
 _BYTES = 1 << 18
 
 
@@ -87,12 +89,32 @@ def token_sets(lines: list[bytes], ranks: np.ndarray) -> tuple[np.ndarray, np.nd
     return tokens[new], np.bincount(line[new].astype(np.int64), minlength=len(lines))
 
 
+def unseen(whole: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Whether each set comes for the first time, as far as ``seen`` remembers; updates it.
+
+    ``seen`` holds the latest set of each slot, so its size is fixed. A set may be forgotten
+    and count as new again, but a new one never counts as seen.
+    """
+    new = np.zeros(len(whole), bool)
+    new[np.unique(whole, return_index=True)[1]] = True
+    slot = whole & (len(seen) - 1)
+    new &= seen[slot] != whole
+    seen[slot] = whole
+    return new
+
+
 def read_lines(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """``doc``, ``line`` (its number), ``whole`` (hash of its token set), ``size`` and ``prefix``
-    of every line with enough words. ``doc`` identifies id and text of a row."""
+    """``doc_id``, ``text_hash``, ``line`` (its number), ``whole`` (hash of its token set),
+    ``size`` and ``prefix`` of every line with enough words.
+
+    A line that a task has just seen gets an empty prefix, so one that much of the corpus
+    repeats doesn't send every occurrence to the tasks of its tokens.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # No slot starts with a set that belongs there.
+        seen = ~np.arange(REMEMBERED)
         for batch in batches:
             at = 0
             for texts in _runs(batch.column("text").to_pylist()):
@@ -107,7 +129,7 @@ def read_lines(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                 # Sets of fewer than four tokens resemble only equal ones.
                 first = np.where(n > 3, n - np.ceil(SIMILAR * n - 1e-9).astype(np.int64) + 1, 0)
                 own = np.flatnonzero([len(x.split(None, LEAST_WORDS)) >= LEAST_WORDS for x in lines])
-                starts, first = (ends - n)[own], first[own]
+                starts, first = (ends - n)[own], np.where(unseen(whole[own], seen), first[own], 0)
                 offsets = np.append(0, np.cumsum(first))
                 pick = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], first)
                 rows = pa.array(np.repeat(np.arange(at, at + len(texts)), sizes)[own])

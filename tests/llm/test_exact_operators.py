@@ -181,6 +181,20 @@ def test_line_dedup_equals_all_pairs(spark, monkeypatch, tile):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeats(docs_of(spark, texts)).collect()} == want
 
 
+@pytest.mark.parametrize("slots", [1, 4, 1 << 16])
+def test_every_token_set_counts_as_new_once(slots):
+    rng = np.random.default_rng(5)
+    seen, met = ~np.arange(slots), set()
+    for _ in range(50):
+        whole = rng.integers(-20, 20, 30)
+        new = line_dedup.unseen(whole, seen)
+        for w, fresh in zip(whole.tolist(), new.tolist(), strict=True):
+            assert fresh or w in met
+            met.add(w)
+    # With a slot for each, none is forgotten.
+    assert slots < 40 or not line_dedup.unseen(np.array(sorted(met)), seen).any()
+
+
 @pytest.mark.parametrize("first", [0, None])
 def test_line_dedup_keeps_the_first_line_of_repeated_rows(spark, first):
     # Made-up near copies of one line, the first of them in two equal rows.
