@@ -2,7 +2,7 @@
 
 One distributed pass computes, per fold, the Gram matrix ``X'X``, ``X'y``, sums and
 counts of the encoded training rows. Every candidate penalty of every fold is then
-solved by coordinate descent on those small ``p x p`` statistics, instead of one pass
+solved by an active-set method on those small ``p x p`` statistics, instead of one pass
 over the data per (penalty, fold).
 """
 
@@ -93,59 +93,68 @@ def alpha_max(s: FoldStats) -> float:
     return float(np.max(np.abs(c)) / s.n) if s.n else 0.0
 
 
-def lasso_path(s: FoldStats, alphas: np.ndarray, tol: float = 1e-7, max_sweeps: int = 5000) -> list[tuple[np.ndarray, float]]:
+def lasso_path(s: FoldStats, alphas: np.ndarray, tol: float = 1e-9) -> list[tuple[np.ndarray, float]]:
     """Coefficients and intercept minimising ``1/(2n)||y - Xw - b||^2 + alpha ||w||_1`` per alpha.
 
-    Coordinate descent on the centred Gram matrix, warm-started along decreasing alphas.
-    The vector ``c - G w`` is kept up to date, so a coordinate step reads one entry of it;
-    after each full sweep only the non-zero coefficients are swept until they settle, and
-    a full sweep confirms convergence.
+    An active-set method on the centred Gram matrix, warm-started along decreasing alphas. The
+    signs of the active coefficients are held while their optimum is solved for directly; one
+    that reaches zero on the way leaves, and the coefficient that most violates its optimality
+    condition enters. Each step lowers the objective, so no set comes twice and the search ends
+    by itself, also where columns depend on each other. ``tol`` is the violation allowed, as a
+    correlation with the label.
     """
     g, c, xbar, ybar = centred(s)
-    p = len(c)
-    w = np.zeros(p)
-    diag = np.diag(g).copy()
-    usable = [j for j in range(p) if diag[j] > 0]
-    scale = np.sqrt(np.maximum(diag, 0.0))
-    stop = tol * np.sqrt(max(s.yy - s.n * ybar * ybar, 1e-300))
-    grad = c.copy()
-    columns = [g[:, j].copy() for j in range(p)]
+    length = np.sqrt(np.maximum(np.diag(g), 0.0))
+    # A column without spread has no coefficient.
+    usable = length > 1e-12 * np.sqrt(np.maximum(np.diag(s.xx), 0.0))
+    length = np.where(usable, length, 1.0)
+    norm = np.sqrt(max(s.yy - s.n * ybar * ybar, 1e-300))
+    # From here on, columns and label have unit length.
+    g = g / np.outer(length, length)
+    c = np.where(usable, c / length, 0.0) / norm
+    w, signs = np.zeros(len(c)), np.zeros(len(c))
     out = []
-
-    def sweep(coords: list[int], thr: float) -> float:
-        biggest = 0.0
-        for j in coords:
-            old = w[j]
-            rho = grad[j] + diag[j] * old
-            if rho > thr:
-                new = (rho - thr) / diag[j]
-            elif rho < -thr:
-                new = (rho + thr) / diag[j]
-            else:
-                new = 0.0
-            if new != old:
-                d = new - old
-                w[j] = new
-                np.subtract(grad, columns[j] * d, out=grad)
-                biggest = max(biggest, abs(d) * scale[j])
-        return biggest
-
-    for a in alphas:
-        thr = a * s.n
-        sweeps = 0
-        while sweeps < max_sweeps:
-            sweeps += 1
-            if sweep(usable, thr) <= stop:
+    for alpha in alphas:
+        pull = alpha * s.n / (length * norm)
+        refused = ~usable
+        while True:
+            _settle(g, c, pull, w, signs)
+            excess = np.where(refused | (signs != 0), 0.0, np.abs(c - g @ w) - pull)
+            j = int(np.argmax(excess))
+            if excess[j] <= tol:
                 break
-            active = [j for j in usable if w[j] != 0.0]
-            while sweeps < max_sweeps:
-                sweeps += 1
-                if sweep(active, thr) <= stop:
-                    break
-        out.append((w.copy(), float(ybar - xbar @ w)))
+            before = w.copy()
+            signs[j] = np.sign(c[j] - g[j] @ w)
+            _settle(g, c, pull, w, signs)
+            # Only rounding can send a new coefficient straight back.
+            refused = refused | (np.arange(len(c)) == j) if np.array_equal(before, w) else ~usable
+        coef = w * norm / length
+        out.append((coef, float(ybar - xbar @ coef)))
     return out
 
 
+def _settle(g: np.ndarray, c: np.ndarray, pull: np.ndarray, w: np.ndarray, signs: np.ndarray) -> None:
+    """Moves ``w`` to the optimum for the given signs; coefficients that reach zero lose theirs."""
+    while (active := np.flatnonzero(signs)).size:
+        values, vectors = np.linalg.eigh(g[np.ix_(active, active)])
+        rest = vectors.T @ (c[active] - g[active] @ w - pull[active] * signs[active])
+        flat = values <= 1e-11 * len(values)
+        if np.abs(rest[flat]).max(initial=0.0) > 1e-11:
+            # The fit doesn't change this way, while the penalty falls until a coefficient is zero.
+            move, most = vectors[:, flat] @ rest[flat], np.inf
+        else:
+            move, most = vectors[:, ~flat] @ (rest[~flat] / values[~flat]), 1.0
+        shrinking = move * signs[active] < 0
+        steps = np.full(len(active), np.inf)
+        steps[shrinking] = np.abs(w[active][shrinking] / move[shrinking])
+        first = int(np.argmin(steps))
+        if steps[first] >= most:
+            w[active] += most * move if np.isfinite(most) else 0.0
+            return
+        w[active] += steps[first] * move
+        w[active[first]] = signs[active[first]] = 0.0
+
+
 def fold_mse(s: FoldStats, w: np.ndarray, b: float) -> float:
     """Mean squared error of ``Xw + b`` on a fold, from its statistics."""
     sse = s.yy - 2 * w @ s.xy - 2 * b * s.sy + w @ s.xx @ w + 2 * b * (w @ s.sx) + s.n * b * b

@@ -435,10 +435,52 @@ def vif_from_gram(g: np.ndarray, tol: float = 1e-10) -> list[float | None]:
     return out
 
 
-def vif_table(df: DataFrame, columns: list[str]) -> DataFrame:
-    """VIF per column over rows complete in all columns, ranked largest first (nulls last)."""
-    values = vif_from_gram(gram_matrix(df, columns))
+def centred_gram(df: DataFrame, columns: list[str]) -> np.ndarray:
+    """Like ``gram_matrix``, but of values less their column's mean. Constant columns are zero."""
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna()
+    known = rows.agg(*[f(c).alias(f"{f.__name__}_{k}") for k, c in enumerate(columns) for f in (F.avg, F.min, F.max)]).first()
+    p = len(columns)
+    g = np.zeros((p, p))
+    for r in _pair_moments(rows, columns, [known[f"avg_{k}"] for k in range(p)], complete_rows=True).collect():
+        g[r.i, r.j] = g[r.j, r.i] = r.sxy - r.sx * r.sy / r.n if r.n else 0.0
+    constant = [k for k in range(p) if known[f"min_{k}"] == known[f"max_{k}"]]
+    g[constant] = g[:, constant] = 0.0
+    return g
+
+
+def vif_table(df: DataFrame, columns: list[str], centred: bool = False) -> DataFrame:
+    """VIF per column over rows complete in all columns, ranked largest first (nulls last).
+
+    With ``centred`` the fits have an intercept, so a column's level doesn't count.
+    """
+    values = vif_from_gram(centred_gram(df, columns) if centred else gram_matrix(df, columns))
     spark = df.sparkSession
     table = spark.createDataFrame([(c, None if v is None else float(v)) for c, v in zip(columns, values)], "column_name string, vif double")
     w = Window.orderBy(F.col("vif").desc_nulls_last(), F.col("column_name"))
     return table.withColumn("rank", F.row_number().over(w))
+
+
+# A variance inflation factor above this counts as infinite.
+LARGEST_VIF = 1e6
+
+
+def drop_collinear(df: DataFrame, columns: list[str], limit: float = 10.0) -> DataFrame:
+    """Removes the column with the largest centred VIF until none exceeds ``limit``.
+
+    Returns ``step``, a column's turn of leaving (0 if it is constant, null if it stays), and
+    ``vif`` at that moment, or at the end. Of equal ones the last of ``columns`` leaves. The table is
+    read once; every further step works on the covariances.
+    """
+    g = centred_gram(df, columns)
+    left = [k for k in range(len(columns)) if g[k, k] > 0]
+    rows = [(c, 0, None) for k, c in enumerate(columns) if k not in left]
+    values: list[float] = []
+    while left:
+        values = vif_from_gram(g[np.ix_(left, left)], 1 / LARGEST_VIF)
+        worst = max(range(len(left)), key=lambda k: (values[k], k))
+        if values[worst] <= limit:
+            break
+        gone = sum(step > 0 for _, step, _ in rows)
+        rows.append((columns[left.pop(worst)], gone + 1, float(values[worst])))
+    rows += [(columns[k], None, float(v)) for k, v in zip(left, values)]
+    return df.sparkSession.createDataFrame(rows, "column_name string, step int, vif double")

@@ -25,7 +25,6 @@ ACCURACY = 10_000
 # Bins per group and pass when medians of many groups are narrowed down at once.
 BINS = 4_096
 MAX_BRACKET = 50_000
-MAX_ROUNDS = 8
 # Columns with at most this many distinct values (estimated) use Spark's ``percentile``.
 DISTINCT_LIMIT = 100_000
 
@@ -52,8 +51,11 @@ def order_statistics(
 
     Columns are read as doubles. Each narrowing round is two Spark aggregates over all
     unresolved (column, rank) pairs at once; tables of at most ``max_bracket`` rows per
-    column need no round.
+    column need no round. A round leaves about ``8 / accuracy`` of a bracket, so they go on until
+    every bracket fits.
     """
+    if accuracy <= 8:
+        raise ValueError("an accuracy of 8 or less doesn't narrow a bracket")
     vals = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(columns)])
     if counts is None:
         row = vals.agg(*[F.count(f"v{i}").alias(f"n{i}") for i in range(len(columns))]).first()
@@ -77,10 +79,7 @@ def order_statistics(
             cond = cond & (v <= F.lit(state[1]))
         return cond
 
-    for _ in range(MAX_ROUNDS):
-        big = [key for key in sorted(todo) if todo[key][3] > max_bracket]
-        if not big:
-            break
+    while big := [key for key in sorted(todo) if todo[key][3] > max_bracket]:
         # Propose a narrower bracket from a sketch of each large bracket's own rows.
         eps = 3.0 / accuracy
         sketch = []

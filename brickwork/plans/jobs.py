@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from brickwork.functions.text import postcode_key
 from brickwork.models.encoding import feature_columns
-from brickwork.operators import cleaning, drift, hedonic, matching, pressure, price_level, price_reports, profiling, repeat_sales, sampling
+from brickwork.operators import cleaning, drift, hedonic, lead_lag, matching, pressure, price_level, price_reports, profiling, repeat_sales, sampling
 from brickwork.operators.cleaning import CLEAN_SALES_COLUMNS
 from brickwork.plans import pipeline as P
 from brickwork.plans.workspace import Workspace
 from brickwork.session import ensure_workers_import
 from brickwork.sources import tables as T
 from brickwork.sources.indicators import DEFAULT_FIELDS
+from brickwork.sources.series import DATED_SERIES, PERIOD_SERIES
 from brickwork.sources.sinks import read_csv_report, write_csv_report
 
 START_YEAR = 2015
@@ -86,6 +87,11 @@ def enrich_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.enriched(_ws(spark, tables_dir))
 
 
+def recover_sale_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely region and district of sales whose postcode the directory lacks."""
+    return P.recovered_locations(_ws(spark, tables_dir))
+
+
 def certificate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sale-certificate pair with equal postcode and house number within 730 days."""
     return P.candidates(_ws(spark, tables_dir))
@@ -269,8 +275,10 @@ def describe_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.describe_all(features(spark, tables_dir))
 
 
-def _recent(spark: SparkSession, tables_dir: str, start_year: int = START_YEAR) -> DataFrame:
-    return features(spark, tables_dir).where(F.col("year") >= start_year)
+def _recent(spark: SparkSession, tables_dir: str, start_year: int = START_YEAR, end_year: int | None = None) -> DataFrame:
+    """The feature rows from ``start_year`` on, up to and with ``end_year`` if given."""
+    rows = features(spark, tables_dir).where(F.col("year") >= start_year)
+    return rows if end_year is None else rows.where(F.col("year") <= end_year)
 
 
 def price_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,11 +324,31 @@ def high_correlations(spark: SparkSession, tables_dir: str, threshold: float = 0
     return profiling.high_correlations(profiling.correlation_matrix(df, cols), cols, threshold)
 
 
-def vif(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vif(spark: SparkSession, tables_dir: str, centred: bool = False, end_year: int | None = None) -> DataFrame:
     """Variance inflation factor of each numeric feature."""
+    df = _recent(spark, tables_dir, end_year=end_year)
+    cols = [c for c in profiling.numeric_columns(df) if c not in profiling.VIF_EXCLUDED]
+    return profiling.vif_table(df, cols, centred)
+
+
+def drop_collinear_features(spark: SparkSession, tables_dir: str, limit: float = 10.0) -> DataFrame:
+    """Which numeric features to leave out, one at a time, until none is redundant."""
     df = _recent(spark, tables_dir)
     cols = [c for c in profiling.numeric_columns(df) if c not in profiling.VIF_EXCLUDED]
-    return profiling.vif_table(df, cols)
+    return profiling.drop_collinear(df, cols, limit)
+
+
+def macro_lead_lag(spark: SparkSession, tables_dir: str, first_year: int = START_YEAR, last_year: int = 2024) -> DataFrame:
+    """How many months regional prices follow interest rates, approvals, consumer prices and earnings."""
+    ws = _ws(spark, tables_dir)
+    # The first year's changes need the year before.
+    sales = P.clean_sales(ws).where(F.col("year").between(first_year - 1, last_year)).select("postcode_nospace", "year", "month", "price")
+    at = lead_lag.month_number(F.col("year"), F.col("month")).alias("at")
+    placed = sales.join(P.postcode_lookup(ws).select("postcode_nospace", "region_name"), "postcode_nospace")
+    prices = placed.groupBy("region_name", at).agg(F.median("price").alias("value"))
+    observed = P.dated_series(ws).select("series_id", at, "value").union(P.period_series(ws).select("series_id", at, "value"))
+    series = observed.groupBy("series_id", "at").agg(F.avg("value").alias("value"))
+    return lead_lag.lead_lag(prices, series, ws.table(T.REGIONS), DATED_SERIES + PERIOD_SERIES, first_year, last_year)
 
 
 def feature_drift(

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from brickwork.operators import cleaning, enrich, indicators, matching
+from brickwork.operators import cleaning, enrich, indicators, locations, matching
 from brickwork.plans.workspace import Workspace
 from brickwork.sources import tables as T
 from brickwork.sources.census import census_controls
@@ -43,6 +43,17 @@ def postcode_lookup(ws: Workspace) -> DataFrame:
     )
 
 
+def recovered_locations(ws: Workspace) -> DataFrame:
+    counted = Observation()
+
+    def build():
+        out = locations.recover_locations(clean_sales(ws), ws.table(T.POSTCODES), ws.table(T.REGIONS))
+        methods = [F.count_if(F.col("method") == m).alias(f"by {m}") for m in ("district", "area")]
+        return out.observe(counted, F.count(F.lit(1)).alias("rows"), *methods)
+
+    return ws.stage("recovered_locations", build, counted=counted)
+
+
 def dated_series(ws: Workspace) -> DataFrame:
     return ws.stage("dated_series", lambda: parse_dated_series(ws.table(T.SERIES)))
 

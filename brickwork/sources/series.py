@@ -60,11 +60,12 @@ def parse_dated_series(lines: DataFrame, series: tuple[str, ...] = DATED_SERIES)
     return parsed
 
 
-def parse_period_series(lines: DataFrame, series: tuple[str, ...] = PERIOD_SERIES) -> DataFrame:
+def parse_period_series(lines: DataFrame, series: tuple[str, ...] = PERIOD_SERIES, by_calendar: bool = False) -> DataFrame:
     """Monthly values of period-labelled release files, with year-on-year change.
 
     ``yoy_pct`` compares with the value twelve rows earlier in the series (by date),
-    so a missing month shifts the comparison, as in the published releases' own use.
+    so a missing month shifts the comparison, as in the published releases' own use. With
+    ``by_calendar`` it compares with the same month of the year before, and is null without one.
     """
     fields = F.split(F.col("line"), ",", -1)
     rows = (
@@ -78,12 +79,16 @@ def parse_period_series(lines: DataFrame, series: tuple[str, ...] = PERIOD_SERIE
         )
         .where(F.col("period_date").isNotNull() & F.col("value").isNotNull())
     )
-    w = Window.partitionBy("series_id").orderBy("period_date")
+    if by_calendar:
+        months = F.year("period_date") * 12 + F.month("period_date")
+        earlier = F.max("value").over(Window.partitionBy("series_id").orderBy(months).rangeBetween(-12, -12))
+    else:
+        earlier = F.lag("value", 12).over(Window.partitionBy("series_id").orderBy("period_date"))
     return rows.select(
         "series_id",
         "period_date",
         "value",
         F.year("period_date").alias("year"),
         F.month("period_date").alias("month"),
-        ((F.try_divide(F.col("value"), F.lag("value", 12).over(w)) - 1) * 100).alias("yoy_pct"),
+        ((F.try_divide(F.col("value"), earlier) - 1) * 100).alias("yoy_pct"),
     )

@@ -98,6 +98,20 @@ def test_boosted_model_attributions_add_up(spark, scratch):
     assert all(np.all(phi[:, j] == 0) for j in unused)
 
 
+def test_lasso_path_is_optimal_where_columns_depend_on_each_other():
+    rng = np.random.default_rng(1)
+    kinds = [np.eye(k)[rng.integers(0, k, 2_000)] for k in (9, 5, 3)]
+    x = np.hstack([*kinds, rng.normal(size=(2_000, 4)), np.ones((2_000, 1))])
+    x = np.hstack([x, x[:, :1] + x[:, 18:19], x[:, 19:20] + 1e-4 * rng.normal(size=(2_000, 1))])
+    y = x @ rng.normal(size=x.shape[1]) + rng.normal(size=2_000)
+    s = lasso.FoldStats(2_000.0, x.sum(0), y.sum(), x.T @ x, x.T @ y, y @ y)
+    penalties = np.geomspace(lasso.alpha_max(s), lasso.alpha_max(s) / 1_000, 100)
+    for penalty, (w, b) in zip(penalties, lasso.lasso_path(s, penalties), strict=True):
+        slope = (x - x.mean(0)).T @ (y - x @ w - b) / 2_000
+        assert np.all(np.abs(slope) <= penalty * (1 + 1e-6))
+        assert np.allclose(slope[w != 0], penalty * np.sign(w[w != 0]), rtol=1e-6)
+
+
 def test_lasso_path_limits():
     rng = np.random.default_rng(2)
     x = rng.normal(size=(500, 4))
