@@ -34,16 +34,30 @@ def numbered_certificates(certs: DataFrame) -> DataFrame:
     return certs.withColumn("_num", certificate_house_number(F.col("epc_address"))).where(F.col("_num").isNotNull())
 
 
+def date_block(day: F.Column, days: int) -> F.Column:
+    """Number of the block of ``days`` days that holds ``day``.
+
+    A certificate offered to its own block and the two next to it meets each sale within
+    ``days`` exactly once, so a busy address is split over its blocks.
+    """
+    return F.floor(F.unix_date(day) / max(days, 1)).cast("int")
+
+
+def near_blocks(day: F.Column, days: int) -> F.Column:
+    """One row for the block of ``day`` and for each of its neighbours."""
+    return F.explode(F.sequence(date_block(day, days) - 1, date_block(day, days) + 1))
+
+
 def candidate_pairs(enriched: DataFrame, certs: DataFrame, max_gap: int = MAX_GAP_DAYS, start_year: int = MATCH_START_YEAR) -> DataFrame:
     """Every sale row and certificate with equal postcode and house number within ``max_gap`` days.
 
     ``gap_days`` is lodgement minus transfer date. A sale row listed twice gives its pairs twice.
     """
-    s = eligible_sales(enriched, start_year).select("transaction_id", "postcode_nospace", "_num", "date_of_transfer")
-    c = numbered_certificates(certs).select("lmk_key", "postcode_nospace", "_num", "lodgement_date")
+    s = eligible_sales(enriched, start_year).select("transaction_id", "postcode_nospace", "_num", "date_of_transfer", date_block(F.col("date_of_transfer"), max_gap).alias("_block"))
+    c = numbered_certificates(certs).select("lmk_key", "postcode_nospace", "_num", "lodgement_date", near_blocks(F.col("lodgement_date"), max_gap).alias("_block"))
     gap = F.datediff(F.col("lodgement_date"), F.col("date_of_transfer"))
     return (
-        s.join(c, ["postcode_nospace", "_num"])
+        s.join(c, ["postcode_nospace", "_num", "_block"])
         .where(F.abs(gap) <= max_gap)
         .select("transaction_id", "lmk_key", gap.cast("int").alias("gap_days"))
     )
@@ -208,15 +222,8 @@ def fuzzy_matches(
     gap = F.datediff(F.col("lodgement_date"), F.col("date_of_transfer"))
     longer = F.greatest(F.length("sale_address"), F.length("cert_address"))
     limit = F.floor(longer * max_ratio).cast("int")
-    # Date blocks of max_gap days: a certificate is offered to its own block and the two
-    # next to it, so each pair within the window meets exactly once and a busy postcode
-    # is split over its blocks instead of pairing every sale with every certificate.
-    def block(day: F.Column) -> F.Column:
-        return F.floor(F.unix_date(day) / max_gap).cast("int")
-
-    sales = sales.withColumn("_block", block(F.col("date_of_transfer")))
-    cert_block = block(F.col("lodgement_date"))
-    cs = cs.withColumn("_block", F.explode(F.sequence(cert_block - 1, cert_block + 1)))
+    sales = sales.withColumn("_block", date_block(F.col("date_of_transfer"), max_gap))
+    cs = cs.withColumn("_block", near_blocks(F.col("lodgement_date"), max_gap))
     pairs = (
         sales.join(cs, ["postcode_nospace", "_block"])
         .where(F.abs(gap) <= max_gap)

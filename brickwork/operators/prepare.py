@@ -25,21 +25,20 @@ def forward_fill(
     """Null values take the last earlier non-null value within ``partition``; leading nulls stay.
 
     Two levels, so no region becomes one giant window partition: values are filled
-    within (partition, month) buckets, and each bucket's missing leading values come from
+    within (partition, day) buckets, and each bucket's missing leading values come from
     the last non-null value of earlier buckets, carried over the small bucket table.
     """
     columns = tuple(c for c in columns if c in df.columns)
     if not columns:
         return df
-    bucket = (F.year(order[0]) * 12 + F.month(order[0])).alias("_bucket")
-    data = df.withColumn("_bucket", bucket)
+    data = df.withColumn("_bucket", F.to_date(order[0]))
     ordering = F.struct(*[F.col(o) for o in order])
     inner = Window.partitionBy(partition, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     data = data.withColumns({f"_in_{c}": F.last(c, ignorenulls=True).over(inner) for c in columns})
     per_bucket = data.groupBy(partition, "_bucket").agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordering)).alias(f"_last_{c}") for c in columns]
     )
-    # The bucket table has one row per partition and month, so this window is small.
+    # The bucket table has one row per partition and day, so this window is small.
     outer = Window.partitionBy(partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
         partition, "_bucket", *[F.last(f"_last_{c}", ignorenulls=True).over(outer).alias(f"_carry_{c}") for c in columns]
