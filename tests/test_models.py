@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from brickwork.models import lasso
 from brickwork.models.encoding import fit_encoding
 from brickwork.models.fit import fit, predict, regressor
-from brickwork.models.treeshap import Ensemble, Tree, ensemble_shap, load_ensemble
+from brickwork.models.treeshap import Ensemble, Tree, ensemble_shap, load_ensemble, tree_shap
 
 
 def _random_tree(rng, n_features, depth):
@@ -149,3 +149,16 @@ def test_missing_numbers_are_scored_as_the_training_mean(spark):
     scored = predict(model, df)
     assert scored.count() == 60 and scored.where("predicted_price IS NULL").count() == 0
     assert [r[0][0] for r in df.where("floor_area IS NULL").select(enc.feature_array()).distinct().collect()] == [0.0]
+
+
+def test_attributions_looked_up_by_split_outcomes_equal_the_walk():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(5_000, 5))
+    # The deepest tree has too many splits on a path for tables, so it is walked.
+    for depth, looked_up in ((0, True), (1, True), (6, True), (7, True), (12, False)):
+        tree = _random_tree(rng, 5, depth)
+        while (tree.groups is not None) != looked_up:
+            tree = _random_tree(rng, 5, depth)
+        walked = np.zeros(x.shape)
+        tree_shap(tree, x, walked, 0.1)
+        assert np.allclose(ensemble_shap(Ensemble([tree], np.array([0.1]), 5), x), walked, atol=1e-12)
