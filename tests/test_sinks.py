@@ -24,3 +24,18 @@ def test_cluster_by_partition_keeps_rows_and_splits_large_years(spark, scratch):
     # Far below the default rows per file: one file per year, not one per input partition.
     assert len(glob.glob(os.path.join(path, "year=2020", "*.parquet"))) == 1
     assert back.where(F.col("year").isNull()).count() == 5
+
+
+def test_rows_that_lie_by_folder_are_written_without_a_shuffle(spark, scratch):
+    years = spark.range(300).select("id", (F.col("id") % 3 + 2020).cast("int").alias("year"))
+    source = write_parquet(years, os.path.join(scratch, "by-year"), partition_by=["year"])
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    task = F.spark_partition_id().alias("task")
+    read = spark.read.parquet(source).select("id", "year", task)
+    path = write_parquet(read.select("id", "year", "task"), os.path.join(scratch, "copy"), partition_by=["year"], clustered=True)
+    back = spark.read.parquet(path)
+    assert sorted(map(tuple, back.select("id", "year").collect())) == sorted(map(tuple, years.collect()))
+    # Each file was written by the task that read its rows.
+    files = back.groupBy(F.input_file_name().alias("file")).agg(F.countDistinct("task").alias("tasks"), F.first("task").alias("task"))
+    assert all(r.tasks == 1 and f"part-{r.task:05d}-" in r.file for r in files.collect())
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
