@@ -2,11 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from brickwork.models import forest
-from brickwork.models.fit import regressor
+from brickwork.models.encoding import Encoding
+from brickwork.models.fit import ModelStore, regressor
+from brickwork.models.treeshap import load_ensemble
 
 
 @pytest.fixture()
@@ -45,3 +48,17 @@ def test_large_nodes_are_split_by_all_tasks_with_the_same_result(rows, monkeypat
     whole = nodes()
     monkeypatch.setattr(forest, "ROWS_PER_NODE", 500)
     assert len(whole) > 40 and nodes().tolist() == whole.tolist()
+
+
+def test_a_saved_model_stays_at_hand_and_loads_again_with_its_trees(spark, rows, scratch, monkeypatch):
+    store = ModelStore(spark, scratch)
+    monkeypatch.setattr(store, "_loaded", {}, raising=False)
+    model = PipelineModel([regressor("random_forest", numTrees=3).fit(rows)])
+    store.save("forest", model, Encoding("A"))
+    assert store.load("forest").model is model
+
+    store._loaded.clear()
+    loaded = store.load("forest").model
+    scored = loaded.transform(rows.limit(50)).select("features", "predicted_log_price").collect()
+    trees = load_ensemble(spark, f"{scratch}/forest/pipeline", loaded.stages[0], 7)
+    assert trees.predict(np.array([r.features.toArray() for r in scored])) == pytest.approx([r.predicted_log_price for r in scored])
